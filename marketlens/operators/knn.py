@@ -71,16 +71,16 @@ def _topk_in_rows(m: np.ndarray, k: int) -> np.ndarray:
     return take & finite
 
 
-def _tile_function(r_key, d_key, features, targets, k, p):
+def _tile_function(r_key, d_key, features, targets, k, p, key_dtypes):
     """Build the per-tile pandas function for ``cogroup().applyInPandas``."""
     n_feat = len(features)
-    r_names = [f"r_{c}" for c in r_key]
-    d_names = [f"d_{c}" for c in d_key]
+    r_names = list(r_key)
+    d_names = list(d_key)
 
     def tile(rec: pd.DataFrame, don: pd.DataFrame) -> pd.DataFrame:
-        out_cols = r_names + ["target"] + d_names + ["distance", "donor_value"]
+        out_cols = r_names + ["target_pos"] + d_names + ["distance", "donor_value"]
         if rec.empty or don.empty:
-            return pd.DataFrame({c: [] for c in out_cols})
+            return _empty_output(rec, don)
         don = don.sort_values(d_key, kind="mergesort").reset_index(drop=True)
         r_feat = rec[features].to_numpy(dtype=np.float64, na_value=np.nan)
         d_feat = don[features].to_numpy(dtype=np.float64, na_value=np.nan)
@@ -117,7 +117,7 @@ def _tile_function(r_key, d_key, features, targets, k, p):
             with np.errstate(divide="ignore", invalid="ignore"):
                 dist = np.sqrt((p / shared) * acc)
             dist[shared == 0] = np.inf
-            for t_i, t_name in enumerate(targets):
+            for t_i in range(len(targets)):
                 rows = np.nonzero(r_need[start:stop, t_i])[0]
                 if rows.size == 0:
                     continue
@@ -133,19 +133,41 @@ def _tile_function(r_key, d_key, features, targets, k, p):
                 piece = {}
                 for name, c in zip(r_names, r_key):
                     piece[name] = rec[c].to_numpy()[rec_idx]
-                piece["target"] = np.full(ri.size, t_name, dtype=object)
+                piece["target_pos"] = np.full(ri.size, t_i, dtype=np.int32)
                 for name, c in zip(d_names, d_key):
                     piece[name] = don[c].to_numpy()[don_idx]
                 piece["distance"] = sub[ri, ci]
                 piece["donor_value"] = d_tgt[don_idx, t_i]
                 pieces.append(pd.DataFrame(piece))
         if not pieces:
-            return pd.DataFrame({c: [] for c in out_cols})
+            return _empty_output(rec, don)
         return pd.concat(pieces, ignore_index=True)[out_cols]
 
+    def _empty_output(rec: pd.DataFrame, don: pd.DataFrame) -> pd.DataFrame:
+        # A side with no rows may arrive without columns, so types come from the schema.
+        cols = {}
+        for name in r_names:
+            cols[name] = np.empty(0, dtype=key_dtypes[name])
+        cols["target_pos"] = np.empty(0, dtype=np.int32)
+        for name in d_names:
+            cols[name] = np.empty(0, dtype=key_dtypes[name])
+        cols["distance"] = np.empty(0, dtype=np.float64)
+        cols["donor_value"] = np.empty(0, dtype=np.float64)
+        return pd.DataFrame(cols)
+
     return tile
 
 
+def _numpy_dtype(dt: T.DataType):
+    if isinstance(dt, T.LongType):
+        return np.int64
+    if isinstance(dt, (T.IntegerType, T.ShortType, T.ByteType)):
+        return np.int32
+    if isinstance(dt, (T.DoubleType, T.FloatType)):
+        return np.float64
+    return object
+
+
 def _block_count(n_rows: int, per_block: int) -> int:
     return max(1, math.ceil(n_rows / max(per_block, 1)))
 
@@ -179,16 +201,17 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, key: list[str] | str
     value_cols = list(dict.fromkeys(list(features) + list(targets)))
     values = [F.col(c).cast("double").alias(c) for c in value_cols]
 
-    rec = receivers.select(*r_key, *values)
-    don = donors.select(*d_key, *values)
+    # Each side gets its own column names, so a table cogrouped with itself stays unambiguous.
+    rec = receivers.select(*[F.col(c).alias(f"r_{c}") for c in r_key], *values)
+    don = donors.select(*[F.col(c).alias(f"d_{c}") for c in d_key], *values)
     n_r = rec.count() if n_receivers is None else n_receivers
     n_d = don.count() if n_donors is None else n_donors
     b_r = _block_count(n_r, tiles.receivers)
     b_d = _block_count(n_d, tiles.donors)
-    rec_t = rec.withColumn("rb", F.pmod(F.xxhash64(*r_key), F.lit(b_r))).withColumn(
+    rec_t = rec.withColumn("rb", F.pmod(F.xxhash64(*[f"r_{c}" for c in r_key]), F.lit(b_r))).withColumn(
         "db", F.explode(F.sequence(F.lit(0), F.lit(b_d - 1)))
     )
-    don_t = don.withColumn("db", F.pmod(F.xxhash64(*d_key), F.lit(b_d))).withColumn(
+    don_t = don.withColumn("db", F.pmod(F.xxhash64(*[f"d_{c}" for c in d_key]), F.lit(b_d))).withColumn(
         "rb", F.explode(F.sequence(F.lit(0), F.lit(b_r - 1)))
     )
     n_tiles = b_r * b_d
@@ -199,18 +222,24 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, key: list[str] | str
     d_types = {f.name: f.dataType for f in donors.schema.fields}
     schema = T.StructType(
         [T.StructField(f"r_{c}", r_types[c]) for c in r_key]
-        + [T.StructField("target", T.StringType())]
+        + [T.StructField("target_pos", T.IntegerType())]
         + [T.StructField(f"d_{c}", d_types[c]) for c in d_key]
         + [T.StructField("distance", T.DoubleType()), T.StructField("donor_value", T.DoubleType())]
     )
-    fn = _tile_function(r_key, d_key, list(features), targets, k, float(p))
+    key_dtypes = {f.name: _numpy_dtype(f.dataType) for f in schema.fields}
+    fn = _tile_function([f"r_{c}" for c in r_key], [f"d_{c}" for c in d_key], list(features),
+                        targets, k, float(p), key_dtypes)
 
     def tile(rec_pdf: pd.DataFrame, don_pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(rec_pdf.drop(columns=["rb", "db"]), don_pdf.drop(columns=["rb", "db"]))
+        return fn(rec_pdf.drop(columns=["rb", "db"], errors="ignore"),
+                  don_pdf.drop(columns=["rb", "db"], errors="ignore"))
 
     per_tile = (
         rec_t.groupBy("rb", "db").cogroup(don_t.groupBy("rb", "db")).applyInPandas(tile, schema)
     )
+    per_tile = per_tile.withColumn(
+        "target", F.element_at(F.array(*[F.lit(t) for t in targets]), F.col("target_pos") + 1)
+    ).drop("target_pos")
     r_names = [f"r_{c}" for c in r_key]
     d_names = [f"d_{c}" for c in d_key]
     order = [F.col("distance").asc()] + [F.col(c).asc() for c in d_names]

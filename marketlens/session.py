@@ -48,14 +48,18 @@ def fresh_workspace(spark: SparkSession, *parts: str) -> str:
     return workspace(spark, *parts, uuid.uuid4().hex)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a reused intermediate in the shared checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise a reused intermediate as a Parquet table in the shared checkpoint folder.
 
-    A reliable checkpoint survives the loss of the executors that computed it,
-    unlike a cache, and keeps later plans short.
+    The written table survives the loss of the executors that computed it,
+    unlike a cache, is computed once (an RDD checkpoint would compute it twice
+    without a cache), keeps later plans short, and gives later scans column
+    pruning and row counts.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_workspace(spark, "lineage", name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def size_checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
