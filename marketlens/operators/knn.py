@@ -45,42 +45,63 @@ class TileSizes:
     donors: int = 16384
 
 
-def _topk_in_rows(m: np.ndarray, k: int) -> np.ndarray:
-    """Boolean mask of the ``k`` smallest finite entries per row.
+def _pair_distances(r_zero, r_has, d_zero, d_has, ri, ci, p):
+    """Exact distances of the receiver/donor pairs ``(ri[i], ci[i])``.
 
-    Ties at the cut go to the smaller column index; the caller orders columns by
-    donor key, so this is the tie rule by key.
+    Squared differences are added in column order with absent terms as zero,
+    then scaled by ``p / |C|``; undefined distances are infinite.
+    """
+    acc = np.zeros(ri.size)
+    shared = np.zeros(ri.size)
+    for j in range(r_zero.shape[1]):
+        both = r_has[ri, j] & d_has[ci, j]
+        diff = r_zero[ri, j] - d_zero[ci, j]
+        diff[~both] = 0.0
+        acc += diff * diff
+        shared += both
+    with np.errstate(divide="ignore", invalid="ignore"):
+        dist = np.sqrt((p / shared) * acc)
+    dist[shared == 0] = np.inf
+    return dist
+
+
+def _first_k_per_row(rows, dist, cols, k):
+    """Indices of the k best pairs per row by (distance, column); infinite distances dropped."""
+    keep = np.isfinite(dist)
+    rows, dist, cols = rows[keep], dist[keep], cols[keep]
+    order = np.lexsort((cols, dist, rows))
+    rows, dist, cols = rows[order], dist[order], cols[order]
+    if rows.size == 0:
+        return rows, dist, cols
+    starts = np.r_[0, np.nonzero(np.diff(rows))[0] + 1]
+    run_start = np.repeat(starts, np.diff(np.r_[starts, rows.size]))
+    within = np.arange(rows.size) - run_start
+    sel = within < k
+    return rows[sel], dist[sel], cols[sel]
+
+
+def _tile_function(r_key, d_key, features, targets, k, p, key_dtypes, bound_features):
+    """Build the per-tile pandas function for ``cogroup().applyInPandas``.
+
+    For each chunk of receivers, a lower bound on every distance comes from the
+    ``bound_features`` alone: their squared differences are a subset of the
+    distance's terms and ``p / |C| >= 1``, so the bound never exceeds the
+    distance. The exact distances of the ``k`` donors with the smallest bound
+    give an upper bound on the ``k``-th distance; only donors whose lower bound
+    does not exceed it can be among the ``k`` nearest, and only they get an
+    exact distance. The result is the same as comparing all pairs.
     """
-    rows, cols = m.shape
-    finite = np.isfinite(m)
-    if cols <= k:
-        return finite
-    part = np.argpartition(m, k - 1, axis=1)[:, :k]
-    kth = np.take_along_axis(m, part, axis=1).max(axis=1)
-    less = m < kth[:, None]
-    equal = m == kth[:, None]
-    n_less = less.sum(axis=1)
-    n_equal = equal.sum(axis=1)
-    take = less | equal
-    crowded = np.nonzero(n_equal > (k - n_less))[0]
-    if crowded.size:
-        eq = equal[crowded]
-        rank_in_ties = np.cumsum(eq, axis=1)
-        keep = eq & (rank_in_ties <= (k - n_less[crowded])[:, None])
-        take[crowded] = less[crowded] | keep
-    return take & finite
-
-
-def _tile_function(r_key, d_key, features, targets, k, p, key_dtypes):
-    """Build the per-tile pandas function for ``cogroup().applyInPandas``."""
     n_feat = len(features)
     r_names = list(r_key)
     d_names = list(d_key)
+    bound_idx = [features.index(c) for c in bound_features]
+    # The bound drops the factor p / |C|, which is at least min(1, p / n_feat).
+    bound_scale = min(1.0, p / n_feat)
 
     def tile(rec: pd.DataFrame, don: pd.DataFrame) -> pd.DataFrame:
         out_cols = r_names + ["target_pos"] + d_names + ["distance", "donor_value"]
         if rec.empty or don.empty:
-            return _empty_output(rec, don)
+            return _empty_output()
         don = don.sort_values(d_key, kind="mergesort").reset_index(drop=True)
         r_feat = rec[features].to_numpy(dtype=np.float64, na_value=np.nan)
         d_feat = don[features].to_numpy(dtype=np.float64, na_value=np.nan)
@@ -89,10 +110,9 @@ def _tile_function(r_key, d_key, features, targets, k, p, key_dtypes):
         r_has = ~np.isnan(r_feat)
         d_has = ~np.isnan(d_feat)
         r_zero = np.where(r_has, r_feat, 0.0)
-        d_zero_t = np.ascontiguousarray(np.where(d_has, d_feat, 0.0).T)
-        d_has_t = np.ascontiguousarray(d_has.T)
-        d_has_f = d_has.T.astype(np.float64)
-        d_missing_cols = [np.nonzero(~d_has_t[j])[0] for j in range(n_feat)]
+        d_zero = np.where(d_has, d_feat, 0.0)
+        d_zero_t = np.ascontiguousarray(d_zero.T)
+        d_missing_cols = {j: np.nonzero(~d_has[:, j])[0] for j in bound_idx}
         r_need = np.isnan(r_tgt)
         d_elig = ~np.isnan(d_tgt)
         n_rec, n_don = len(rec), len(don)
@@ -102,9 +122,9 @@ def _tile_function(r_key, d_key, features, targets, k, p, key_dtypes):
             stop = min(n_rec, start + chunk)
             if not r_need[start:stop].any():
                 continue
-            acc = np.zeros((stop - start, n_don))
-            buf = np.empty_like(acc)
-            for j in range(n_feat):
+            lower = np.zeros((stop - start, n_don))
+            buf = np.empty_like(lower)
+            for j in bound_idx:
                 np.subtract(r_zero[start:stop, j, None], d_zero_t[j][None, :], out=buf)
                 absent = ~r_has[start:stop, j]
                 if absent.any():
@@ -112,38 +132,45 @@ def _tile_function(r_key, d_key, features, targets, k, p, key_dtypes):
                 if d_missing_cols[j].size:
                     buf[:, d_missing_cols[j]] = 0.0
                 np.multiply(buf, buf, out=buf)
-                np.add(acc, buf, out=acc)
-            shared = r_has[start:stop].astype(np.float64) @ d_has_f
-            with np.errstate(divide="ignore", invalid="ignore"):
-                dist = np.sqrt((p / shared) * acc)
-            dist[shared == 0] = np.inf
+                np.add(lower, buf, out=lower)
             for t_i in range(len(targets)):
                 rows = np.nonzero(r_need[start:stop, t_i])[0]
-                if rows.size == 0:
-                    continue
                 cols = np.nonzero(d_elig[:, t_i])[0]
-                if cols.size == 0:
+                if rows.size == 0 or cols.size == 0:
                     continue
-                sub = dist[np.ix_(rows, cols)]
-                ri, ci = np.nonzero(_topk_in_rows(sub, k))
+                lb = lower[np.ix_(rows, cols)]
+                if bound_scale < 1.0:
+                    lb *= bound_scale
+                if cols.size > k:
+                    probe = np.argpartition(lb, k - 1, axis=1)[:, :k]
+                    pr = np.repeat(rows + start, k)
+                    pc = cols[probe.ravel()]
+                    probe_dist = _pair_distances(r_zero, r_has, d_zero, d_has, pr, pc, p)
+                    upper = probe_dist.reshape(rows.size, k).max(axis=1)
+                    bound = np.where(np.isfinite(upper), upper * upper * (1 + 1e-9), np.inf)
+                    cand_r, cand_c = np.nonzero(lb <= bound[:, None])
+                else:
+                    cand_r, cand_c = np.nonzero(np.ones_like(lb, dtype=bool))
+                ri = rows[cand_r] + start
+                ci = cols[cand_c]
+                dist = _pair_distances(r_zero, r_has, d_zero, d_has, ri, ci, p)
+                ri, dist, ci = _first_k_per_row(ri, dist, ci, k)
                 if ri.size == 0:
                     continue
-                rec_idx = rows[ri] + start
-                don_idx = cols[ci]
                 piece = {}
-                for name, c in zip(r_names, r_key):
-                    piece[name] = rec[c].to_numpy()[rec_idx]
+                for name in r_names:
+                    piece[name] = rec[name].to_numpy()[ri]
                 piece["target_pos"] = np.full(ri.size, t_i, dtype=np.int32)
-                for name, c in zip(d_names, d_key):
-                    piece[name] = don[c].to_numpy()[don_idx]
-                piece["distance"] = sub[ri, ci]
-                piece["donor_value"] = d_tgt[don_idx, t_i]
+                for name in d_names:
+                    piece[name] = don[name].to_numpy()[ci]
+                piece["distance"] = dist
+                piece["donor_value"] = d_tgt[ci, t_i]
                 pieces.append(pd.DataFrame(piece))
         if not pieces:
-            return _empty_output(rec, don)
+            return _empty_output()
         return pd.concat(pieces, ignore_index=True)[out_cols]
 
-    def _empty_output(rec: pd.DataFrame, don: pd.DataFrame) -> pd.DataFrame:
+    def _empty_output() -> pd.DataFrame:
         # A side with no rows may arrive without columns, so types come from the schema.
         cols = {}
         for name in r_names:
@@ -168,6 +195,42 @@ def _numpy_dtype(dt: T.DataType):
     return object
 
 
+# Number of widest-spread features used for the pruning bound.
+BOUND_FEATURES = 5
+
+
+@dataclass
+class DonorStats:
+    """Row count, target means and feature spreads of the donors, from one aggregate."""
+
+    n_rows: int
+    means: dict
+    spreads: dict
+
+    def widest(self, features: list[str], m: int = BOUND_FEATURES) -> list[str]:
+        ranked = sorted((c for c in features if self.spreads.get(c) is not None),
+                        key=lambda c: -self.spreads[c])
+        return ranked[:m]
+
+
+def donor_stats(donors: DataFrame, features: list[str], targets: list[str],
+                extra: dict | None = None) -> tuple:
+    """One aggregate pass over the donors: count, target means, feature spreads (+ extras)."""
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    aggs += [F.avg(c).alias(f"__mean_{i}") for i, c in enumerate(targets)]
+    aggs += [F.stddev_pop(c).alias(f"__sd_{i}") for i, c in enumerate(features)]
+    aggs += [e.alias(f"__x_{name}") for name, e in (extra or {}).items()]
+    row = donors.agg(*aggs).collect()[0]
+    stats = DonorStats(
+        int(row["__n"]),
+        {c: row[f"__mean_{i}"] for i, c in enumerate(targets)},
+        {c: row[f"__sd_{i}"] for i, c in enumerate(features)},
+    )
+    if extra:
+        return stats, {name: row[f"__x_{name}"] for name in extra}
+    return stats
+
+
 def _block_count(n_rows: int, per_block: int) -> int:
     return max(1, math.ceil(n_rows / max(per_block, 1)))
 
@@ -180,7 +243,8 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, key: list[str] | str
                    features: list[str], targets: list[str] | None = None, k: int = 10,
                    p: int | None = None, donor_key: list[str] | str | None = None,
                    tiles: TileSizes = TileSizes(), n_receivers: int | None = None,
-                   n_donors: int | None = None) -> DataFrame:
+                   n_donors: int | None = None,
+                   bound_features: list[str] | None = None) -> DataFrame:
     """The ``k`` nearest donors of every receiver, for each target it lacks.
 
     ``receivers`` carry the ``key`` columns and ``donors`` the ``donor_key``
@@ -192,7 +256,8 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, key: list[str] | str
 
     Returns one row per receiver, target and chosen donor: ``r_<key>``,
     ``target``, ``d_<donor_key>``, ``rank`` from 1, ``distance``, ``donor_value``.
-    Fewer than ``k`` rows when fewer donors qualify.
+    Fewer than ``k`` rows when fewer donors qualify. ``bound_features`` (by
+    default the widest-spread features) only steer pruning, never the result.
     """
     r_key = _as_list(key)
     d_key = r_key if donor_key is None else _as_list(donor_key)
@@ -205,7 +270,12 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, key: list[str] | str
     rec = receivers.select(*[F.col(c).alias(f"r_{c}") for c in r_key], *values)
     don = donors.select(*[F.col(c).alias(f"d_{c}") for c in d_key], *values)
     n_r = rec.count() if n_receivers is None else n_receivers
-    n_d = don.count() if n_donors is None else n_donors
+    if n_donors is None or bound_features is None:
+        stats = donor_stats(don, list(features), [])
+        n_d = stats.n_rows if n_donors is None else n_donors
+        bound_features = stats.widest(list(features)) if bound_features is None else bound_features
+    else:
+        n_d = n_donors
     b_r = _block_count(n_r, tiles.receivers)
     b_d = _block_count(n_d, tiles.donors)
     rec_t = rec.withColumn("rb", F.pmod(F.xxhash64(*[f"r_{c}" for c in r_key]), F.lit(b_r))).withColumn(
@@ -228,7 +298,7 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, key: list[str] | str
     )
     key_dtypes = {f.name: _numpy_dtype(f.dataType) for f in schema.fields}
     fn = _tile_function([f"r_{c}" for c in r_key], [f"d_{c}" for c in d_key], list(features),
-                        targets, k, float(p), key_dtypes)
+                        targets, k, float(p), key_dtypes, list(bound_features))
 
     def tile(rec_pdf: pd.DataFrame, don_pdf: pd.DataFrame) -> pd.DataFrame:
         return fn(rec_pdf.drop(columns=["rb", "db"], errors="ignore"),
@@ -294,15 +364,22 @@ def knn_impute(df: DataFrame, key: list[str] | str, features: list[str],
     receivers = typed.filter(needs)
     complete = typed.filter(~needs)
 
-    # Fallback for a cell without any donor at a defined distance: the donors' column mean.
-    means = donor_rows.agg(*[F.avg(c).alias(c) for c in targets]).collect()[0].asDict()
-    n_rec = receivers.count()
+    # One pass for the donor count, the fallback means (a cell without any donor
+    # at a defined distance takes the donors' column mean) and the feature spreads.
+    if donors is None:
+        stats, extra = donor_stats(donor_rows, list(features), targets,
+                                   {"n_rec": F.count(F.when(needs, F.lit(1)))})
+        n_rec = int(extra["n_rec"])
+    else:
+        stats = donor_stats(donor_rows, list(features), targets)
+        n_rec = receivers.count()
     if n_rec == 0:
         return typed.select(*df.columns)
-    n_don = donor_rows.count()
+    means = stats.means
 
     chosen = nearest_donors(receivers, donor_rows, key_cols, features, targets, k=k, p=p,
-                            donor_key=d_key, tiles=tiles, n_receivers=n_rec, n_donors=n_don)
+                            donor_key=d_key, tiles=tiles, n_receivers=n_rec,
+                            n_donors=stats.n_rows, bound_features=stats.widest(list(features)))
     r_keys = [f"r_{c}" for c in key_cols]
     fills = chosen.groupBy(*r_keys).pivot("target", targets).agg(F.avg("donor_value"))
     fills = fills.select(*[F.col(f"r_{c}").alias(c) for c in key_cols],
