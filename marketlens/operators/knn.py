@@ -264,29 +264,33 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, key: list[str] | str
     targets = list(features) if targets is None else list(targets)
     p = len(features) if p is None else p
     value_cols = list(dict.fromkeys(list(features) + list(targets)))
-    values = [F.col(c).cast("double").alias(c) for c in value_cols]
-
-    # Each side gets its own column names, so a table cogrouped with itself stays unambiguous.
-    rec = receivers.select(*[F.col(c).alias(f"r_{c}") for c in r_key], *values)
-    don = donors.select(*[F.col(c).alias(f"d_{c}") for c in d_key], *values)
+    # Every column gets a side-specific name (keys r_/d_, values rv_/dv_, tile ids), so a
+    # table cogrouped with itself never has two sides resolving to the same attribute.
+    rec = receivers.select(*[F.col(c).alias(f"r_{c}") for c in r_key],
+                           *[F.col(c).cast("double").alias(f"rv_{c}") for c in value_cols])
+    don = donors.select(*[F.col(c).alias(f"d_{c}") for c in d_key],
+                        *[F.col(c).cast("double").alias(f"dv_{c}") for c in value_cols])
     n_r = rec.count() if n_receivers is None else n_receivers
     if n_donors is None or bound_features is None:
-        stats = donor_stats(don, list(features), [])
+        stats = donor_stats(donors.select(*[F.col(c).cast("double").alias(c) for c in value_cols]),
+                            list(features), [])
         n_d = stats.n_rows if n_donors is None else n_donors
         bound_features = stats.widest(list(features)) if bound_features is None else bound_features
     else:
         n_d = n_donors
     b_r = _block_count(n_r, tiles.receivers)
     b_d = _block_count(n_d, tiles.donors)
-    rec_t = rec.withColumn("rb", F.pmod(F.xxhash64(*[f"r_{c}" for c in r_key]), F.lit(b_r))).withColumn(
-        "db", F.explode(F.sequence(F.lit(0), F.lit(b_d - 1)))
-    )
-    don_t = don.withColumn("db", F.pmod(F.xxhash64(*[f"d_{c}" for c in d_key]), F.lit(b_d))).withColumn(
-        "rb", F.explode(F.sequence(F.lit(0), F.lit(b_r - 1)))
-    )
     n_tiles = b_r * b_d
-    rec_t = rec_t.repartition(n_tiles, "rb", "db")
-    don_t = don_t.repartition(n_tiles, "rb", "db")
+    # Each receiver goes to every tile of its receiver block, each donor to every tile of its
+    # donor block: tile = receiver_block * b_d + donor_block.
+    r_block = F.pmod(F.xxhash64(*[f"r_{c}" for c in r_key]), F.lit(b_r))
+    d_block = F.pmod(F.xxhash64(*[f"d_{c}" for c in d_key]), F.lit(b_d))
+    rec_t = rec.withColumn("r_tile", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(b_d - 1)), lambda db: r_block * F.lit(b_d) + db)))
+    don_t = don.withColumn("d_tile", F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(b_r - 1)), lambda rb: rb * F.lit(b_d) + d_block)))
+    rec_t = rec_t.repartition(n_tiles, "r_tile")
+    don_t = don_t.repartition(n_tiles, "d_tile")
 
     r_types = {f.name: f.dataType for f in receivers.schema.fields}
     d_types = {f.name: f.dataType for f in donors.schema.fields}
@@ -299,13 +303,15 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, key: list[str] | str
     key_dtypes = {f.name: _numpy_dtype(f.dataType) for f in schema.fields}
     fn = _tile_function([f"r_{c}" for c in r_key], [f"d_{c}" for c in d_key], list(features),
                         targets, k, float(p), key_dtypes, list(bound_features))
+    r_rename = {f"rv_{c}": c for c in value_cols}
+    d_rename = {f"dv_{c}": c for c in value_cols}
 
     def tile(rec_pdf: pd.DataFrame, don_pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(rec_pdf.drop(columns=["rb", "db"], errors="ignore"),
-                  don_pdf.drop(columns=["rb", "db"], errors="ignore"))
+        return fn(rec_pdf.rename(columns=r_rename).drop(columns=["r_tile"], errors="ignore"),
+                  don_pdf.rename(columns=d_rename).drop(columns=["d_tile"], errors="ignore"))
 
     per_tile = (
-        rec_t.groupBy("rb", "db").cogroup(don_t.groupBy("rb", "db")).applyInPandas(tile, schema)
+        rec_t.groupBy("r_tile").cogroup(don_t.groupBy("d_tile")).applyInPandas(tile, schema)
     )
     per_tile = per_tile.withColumn(
         "target", F.element_at(F.array(*[F.lit(t) for t in targets]), F.col("target_pos") + 1)
