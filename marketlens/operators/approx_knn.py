@@ -1,0 +1,146 @@
+"""Approximate nearest donors by random-projection hashing.
+
+Rows are projected onto random unit directions (a missing value counts as the
+column mean) and bucketed: each of ``n_tables`` hash tables
+keys a row by the buckets of ``per_table`` projections, so rows that are close
+under the distance tend to share a key in at least one table. Exact
+partial distances (the same as :func:`marketlens.operators.knn.nearest_donors`)
+are computed only between receivers and donors that share a key, with the same
+bounded tiles, so a crowded bucket is split across tasks instead of landing in
+one. A donor found through several tables counts once; the ``k`` best by
+``(distance, donor key)`` are kept. Neighbours that never share a key are
+missed, which is the approximation.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from marketlens.operators.knn import (
+    TileSizes,
+    _numpy_dtype,
+    _tile_function,
+    donor_stats,
+)
+from marketlens.session import DEFAULT_BROADCAST_ROWS
+
+
+def _bucket_keys(features: list[str], means: dict, spreads: dict, n_tables: int,
+                 per_table: int, width: float, seed: int) -> F.Column:
+    """Array of ``n_tables`` bucket keys per row, each a hash of (table, buckets...).
+
+    Projections are of the raw values (a missing value counts as the column
+    mean), so the hash sees the same geometry as the distance; each bucket
+    width is ``width`` times the projection's standard deviation.
+    """
+    rng = np.random.default_rng(seed)
+    centred = [F.coalesce(F.col(c) - F.lit(means.get(c) or 0.0), F.lit(0.0)) for c in features]
+    sds = np.array([spreads.get(c) or 0.0 for c in features])
+    keys = []
+    for t in range(n_tables):
+        parts = [F.lit(t)]
+        for _ in range(per_table):
+            direction = rng.normal(size=len(features))
+            direction /= np.linalg.norm(direction)
+            proj_sd = float(np.sqrt(np.sum((direction * sds) ** 2))) or 1.0
+            bucket = width * proj_sd
+            proj = F.lit(float(rng.uniform(0, bucket)))
+            for w, zc in zip(direction, centred):
+                proj = proj + F.lit(float(w)) * zc
+            parts.append(F.floor(proj / F.lit(bucket)).cast("long"))
+        keys.append(F.xxhash64(*parts))
+    return F.array(*keys)
+
+
+def approx_nearest_donors(receivers: DataFrame, donors: DataFrame, key: str,
+                          features: list[str], targets: list[str], k: int = 10,
+                          n_tables: int = 8, per_table: int = 1, width: float = 1.0,
+                          seed: int = 17, tiles: TileSizes = TileSizes()) -> DataFrame:
+    """Likely ``k`` nearest donors per receiver and missing target, from shared hash buckets.
+
+    Same output as the exact search: ``r_<key>``, ``target``, ``d_<key>``, ``rank``,
+    ``distance``, ``donor_value``; distances are exact, only the candidate set is not.
+    """
+    value_cols = list(dict.fromkeys(list(features) + list(targets)))
+    stats = donor_stats(donors.select(*[F.col(c).cast("double").alias(c) for c in value_cols]),
+                        list(features), list(features))
+    # Receivers lack their targets, so the hash uses the other features only.
+    hashed = [c for c in features if c not in targets] or list(features)
+    buckets = _bucket_keys(hashed, stats.means, stats.spreads, n_tables, per_table, width, seed)
+    rec = receivers.select(F.col(key).alias(f"r_{key}"),
+                           *[F.col(c).cast("double").alias(f"rv_{c}") for c in value_cols],
+                           F.explode(buckets).alias("r_group"))
+    don = donors.select(F.col(key).alias(f"d_{key}"),
+                        *[F.col(c).cast("double").alias(f"dv_{c}") for c in value_cols],
+                        F.explode(buckets).alias("d_group"))
+
+    # Blocks per bucket from the bucket's own sizes: a crowded bucket gets several tiles.
+    r_sizes = rec.groupBy(F.col("r_group").alias("g")).agg(F.count(F.lit(1)).alias("nr"))
+    d_sizes = don.groupBy(F.col("d_group").alias("g")).agg(F.count(F.lit(1)).alias("nd"))
+    groups = r_sizes.join(d_sizes, "g").select(
+        "g",
+        F.greatest(F.lit(1), F.ceil(F.col("nr") / F.lit(tiles.receivers))).cast("int").alias("br"),
+        F.greatest(F.lit(1), F.ceil(F.col("nd") / F.lit(tiles.donors))).cast("int").alias("bd"),
+    )
+    groups = groups.cache()
+    n_groups = groups.count()
+    n_tiles = groups.agg(F.sum(F.col("br") * F.col("bd"))).collect()[0][0] or 1
+    if n_groups <= DEFAULT_BROADCAST_ROWS:
+        groups = F.broadcast(groups)
+
+    rec_g = rec.join(groups, rec["r_group"] == groups["g"]).drop("g")
+    don_g = don.join(groups, don["d_group"] == groups["g"]).drop("g")
+    r_block = F.pmod(F.xxhash64(F.col(f"r_{key}")), F.col("br"))
+    d_block = F.pmod(F.xxhash64(F.col(f"d_{key}")), F.col("bd"))
+    rec_t = rec_g.withColumn("r_tile", F.explode(F.transform(
+        F.sequence(F.lit(0), F.col("bd") - 1), lambda db: r_block * F.col("bd") + db)))
+    don_t = don_g.withColumn("d_tile", F.explode(F.transform(
+        F.sequence(F.lit(0), F.col("br") - 1), lambda rb: rb * F.col("bd") + d_block)))
+    rec_t = rec_t.drop("br", "bd").repartition(int(n_tiles), "r_group", "r_tile")
+    don_t = don_t.drop("br", "bd").repartition(int(n_tiles), "d_group", "d_tile")
+
+    r_type = dict((f.name, f.dataType) for f in receivers.schema.fields)[key]
+    d_type = dict((f.name, f.dataType) for f in donors.schema.fields)[key]
+    schema = T.StructType([
+        T.StructField(f"r_{key}", r_type), T.StructField("target_pos", T.IntegerType()),
+        T.StructField(f"d_{key}", d_type), T.StructField("distance", T.DoubleType()),
+        T.StructField("donor_value", T.DoubleType()),
+    ])
+    key_dtypes = {f.name: _numpy_dtype(f.dataType) for f in schema.fields}
+    bound = stats.widest(list(features))
+    fn = _tile_function([f"r_{key}"], [f"d_{key}"], list(features), list(targets), k,
+                        float(len(features)), key_dtypes, bound)
+    r_rename = {f"rv_{c}": c for c in value_cols}
+    d_rename = {f"dv_{c}": c for c in value_cols}
+
+    def tile(rec_pdf: pd.DataFrame, don_pdf: pd.DataFrame) -> pd.DataFrame:
+        return fn(rec_pdf.rename(columns=r_rename).drop(columns=["r_group", "r_tile"],
+                                                        errors="ignore"),
+                  don_pdf.rename(columns=d_rename).drop(columns=["d_group", "d_tile"],
+                                                        errors="ignore"))
+
+    per_tile = rec_t.groupBy("r_group", "r_tile").cogroup(
+        don_t.groupBy("d_group", "d_tile")).applyInPandas(tile, schema)
+    per_tile = per_tile.withColumn(
+        "target", F.element_at(F.array(*[F.lit(t) for t in targets]), F.col("target_pos") + 1)
+    ).drop("target_pos")
+    unique = per_tile.groupBy(f"r_{key}", "target", f"d_{key}").agg(
+        F.min("distance").alias("distance"), F.first("donor_value").alias("donor_value"))
+    w = Window.partitionBy(f"r_{key}", "target").orderBy(F.col("distance"), F.col(f"d_{key}"))
+    return (unique.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select(f"r_{key}", "target", f"d_{key}", F.col("rank").cast("int"), "distance",
+                    "donor_value"))
+
+
+def recall(approx: DataFrame, exact: DataFrame, key: str) -> float:
+    """Share of exact (receiver, target, donor) triples that the approximate search found."""
+    cols = [f"r_{key}", "target", f"d_{key}"]
+    found = exact.select(*cols).join(approx.select(*cols), cols, "left_semi").count()
+    total = exact.count()
+    return found / total if total else math.nan

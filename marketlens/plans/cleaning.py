@@ -172,6 +172,22 @@ def nearest_income_donors(spark: SparkSession, data_dir: str, target: str = "Inc
     )
 
 
+def approx_income_donors(spark: SparkSession, data_dir: str, target: str = "Income",
+                         k: int = K_NEIGHBOURS) -> DataFrame:
+    """Likely donors of each record missing the target, from shared random-projection buckets."""
+    from marketlens.operators.approx_knn import approx_nearest_donors
+
+    raw = tables.campaign_raw(spark, data_dir)
+    prepared = cut_lineage(masked_numeric(raw, ["record_id"], Dictionaries.learn(raw)))
+    receivers = prepared.filter(F.col(target).isNull())
+    chosen = approx_nearest_donors(receivers, prepared, "record_id", IMPUTE_COLUMNS, [target], k=k)
+    return chosen.select(
+        F.col("r_record_id").alias("record_id"),
+        F.col("d_record_id").alias("donor_record_id"),
+        "rank", "distance", "donor_value",
+    )
+
+
 def knn_impute_numeric(spark: SparkSession, data_dir: str, k: int = K_NEIGHBOURS) -> DataFrame:
     """Fill the raw export's 13 numeric columns by 10-nearest-neighbour means, unmasked."""
     raw = tables.campaign_raw(spark, data_dir)
