@@ -41,8 +41,8 @@ _CHUNK_CELLS = 1 << 18
 class TileSizes:
     """Rows per receiver block and per donor block of a tile."""
 
-    receivers: int = 2048
-    donors: int = 16384
+    receivers: int = 1024
+    donors: int = 65536
 
 
 def _pair_distances(r_zero, r_has, d_zero, d_has, ri, ci, p):
@@ -83,13 +83,13 @@ def _first_k_per_row(rows, dist, cols, k):
 def _tile_function(r_key, d_key, features, targets, k, p, key_dtypes, bound_features):
     """Build the per-tile pandas function for ``cogroup().applyInPandas``.
 
-    For each chunk of receivers, a lower bound on every distance comes from the
-    ``bound_features`` alone: their squared differences are a subset of the
-    distance's terms and ``p / |C| >= 1``, so the bound never exceeds the
-    distance. The exact distances of the ``k`` donors with the smallest bound
-    give an upper bound on the ``k``-th distance; only donors whose lower bound
-    does not exceed it can be among the ``k`` nearest, and only they get an
-    exact distance. The result is the same as comparing all pairs.
+    Receivers that have the widest ``bound_features`` column are searched along
+    the donors sorted by it (see ``banded``); the others get a lower bound on
+    every distance from the ``bound_features`` alone (their squared differences
+    are a subset of the distance's terms), the exact distances of the ``k``
+    donors with the smallest bound give an upper bound on the ``k``-th distance,
+    and only donors whose lower bound does not exceed it get an exact distance.
+    Either way the result is the same as comparing all pairs.
     """
     n_feat = len(features)
     r_names = list(r_key)
@@ -97,6 +97,8 @@ def _tile_function(r_key, d_key, features, targets, k, p, key_dtypes, bound_feat
     bound_idx = [features.index(c) for c in bound_features]
     # The bound drops the factor p / |C|, which is at least min(1, p / n_feat).
     bound_scale = min(1.0, p / n_feat)
+    # Donors are searched in order of the widest column when receivers have it.
+    band_idx = bound_idx[0] if bound_idx else None
 
     def tile(rec: pd.DataFrame, don: pd.DataFrame) -> pd.DataFrame:
         out_cols = r_names + ["target_pos"] + d_names + ["distance", "donor_value"]
@@ -111,39 +113,41 @@ def _tile_function(r_key, d_key, features, targets, k, p, key_dtypes, bound_feat
         d_has = ~np.isnan(d_feat)
         r_zero = np.where(r_has, r_feat, 0.0)
         d_zero = np.where(d_has, d_feat, 0.0)
-        d_zero_t = np.ascontiguousarray(d_zero.T)
-        d_missing_cols = {j: np.nonzero(~d_has[:, j])[0] for j in bound_idx}
         r_need = np.isnan(r_tgt)
         d_elig = ~np.isnan(d_tgt)
         n_rec, n_don = len(rec), len(don)
-        chunk = max(1, min(n_rec, _CHUNK_CELLS // max(n_don, 1)))
         pieces = []
-        for start in range(0, n_rec, chunk):
-            stop = min(n_rec, start + chunk)
-            if not r_need[start:stop].any():
-                continue
-            lower = np.zeros((stop - start, n_don))
-            buf = np.empty_like(lower)
-            for j in bound_idx:
-                np.subtract(r_zero[start:stop, j, None], d_zero_t[j][None, :], out=buf)
-                absent = ~r_has[start:stop, j]
-                if absent.any():
-                    buf[absent, :] = 0.0
-                if d_missing_cols[j].size:
-                    buf[:, d_missing_cols[j]] = 0.0
-                np.multiply(buf, buf, out=buf)
-                np.add(lower, buf, out=lower)
-            for t_i in range(len(targets)):
-                rows = np.nonzero(r_need[start:stop, t_i])[0]
-                cols = np.nonzero(d_elig[:, t_i])[0]
-                if rows.size == 0 or cols.size == 0:
-                    continue
-                lb = lower[np.ix_(rows, cols)]
+
+        def emit(ri, ci, dist, t_i):
+            ri, dist, ci = _first_k_per_row(ri, dist, ci, k)
+            if ri.size == 0:
+                return
+            piece = {}
+            for name in r_names:
+                piece[name] = rec[name].to_numpy()[ri]
+            piece["target_pos"] = np.full(ri.size, t_i, dtype=np.int32)
+            for name in d_names:
+                piece[name] = don[name].to_numpy()[ci]
+            piece["distance"] = dist
+            piece["donor_value"] = d_tgt[ci, t_i]
+            pieces.append(pd.DataFrame(piece))
+
+        def dense(rows_all, cols, t_i):
+            """Bounded-chunk search: lower bound on all pairs, exact distance on survivors."""
+            chunk = max(1, _CHUNK_CELLS // max(cols.size, 1))
+            for start in range(0, rows_all.size, chunk):
+                rows = rows_all[start:start + chunk]
+                lb = np.zeros((rows.size, cols.size))
+                for j in bound_idx:
+                    diff = r_zero[rows, j][:, None] - d_zero[cols, j][None, :]
+                    diff[~r_has[rows, j], :] = 0.0
+                    diff[:, ~d_has[cols, j]] = 0.0
+                    lb += diff * diff
                 if bound_scale < 1.0:
                     lb *= bound_scale
                 if cols.size > k:
                     probe = np.argpartition(lb, k - 1, axis=1)[:, :k]
-                    pr = np.repeat(rows + start, k)
+                    pr = np.repeat(rows, k)
                     pc = cols[probe.ravel()]
                     probe_dist = _pair_distances(r_zero, r_has, d_zero, d_has, pr, pc, p)
                     upper = probe_dist.reshape(rows.size, k).max(axis=1)
@@ -151,21 +155,69 @@ def _tile_function(r_key, d_key, features, targets, k, p, key_dtypes, bound_feat
                     cand_r, cand_c = np.nonzero(lb <= bound[:, None])
                 else:
                     cand_r, cand_c = np.nonzero(np.ones_like(lb, dtype=bool))
-                ri = rows[cand_r] + start
-                ci = cols[cand_c]
-                dist = _pair_distances(r_zero, r_has, d_zero, d_has, ri, ci, p)
-                ri, dist, ci = _first_k_per_row(ri, dist, ci, k)
-                if ri.size == 0:
-                    continue
-                piece = {}
-                for name in r_names:
-                    piece[name] = rec[name].to_numpy()[ri]
-                piece["target_pos"] = np.full(ri.size, t_i, dtype=np.int32)
-                for name in d_names:
-                    piece[name] = don[name].to_numpy()[ci]
-                piece["distance"] = dist
-                piece["donor_value"] = d_tgt[ci, t_i]
-                pieces.append(pd.DataFrame(piece))
+                ri, ci = rows[cand_r], cols[cand_c]
+                emit(ri, ci, _pair_distances(r_zero, r_has, d_zero, d_has, ri, ci, p), t_i)
+
+        def banded(rows, cols, t_i):
+            """Sorted-band search on the widest column for receivers that have it.
+
+            ``|x_s - y_s|`` is a lower bound on the distance, so once some ``k``
+            donors give an upper bound ``U`` on the ``k``-th distance, only donors
+            with ``y_s`` within ``U`` of ``x_s`` (or without ``y_s``) can qualify.
+            """
+            s_idx = band_idx
+            has_s = d_has[cols, s_idx]
+            sorted_cols = cols[has_s][np.argsort(d_zero[cols[has_s], s_idx], kind="mergesort")]
+            no_s = cols[~has_s]
+            sv = d_zero[sorted_cols, s_idx]
+            n_sorted = sorted_cols.size
+            x = r_zero[rows, s_idx]
+            pos = np.searchsorted(sv, x)
+            width = min(2 * k, n_sorted)
+            lo0 = np.clip(pos - k, 0, max(n_sorted - width, 0))
+            probe_pos = lo0[:, None] + np.arange(width)[None, :]
+            pr = np.repeat(rows, width)
+            pc = sorted_cols[probe_pos.ravel()] if width else np.empty(0, dtype=np.int64)
+            probe_dist = _pair_distances(r_zero, r_has, d_zero, d_has, pr, pc, p)
+            probe_dist = probe_dist.reshape(rows.size, width) if width else np.full((rows.size, 0), np.inf)
+            if width >= k:
+                upper = np.partition(probe_dist, k - 1, axis=1)[:, k - 1]
+            else:
+                upper = np.full(rows.size, np.inf)
+            reach = np.where(np.isfinite(upper), upper * (1 + 1e-9) / np.sqrt(bound_scale), np.inf)
+            lo = np.searchsorted(sv, x - reach, side="left")
+            hi = np.searchsorted(sv, x + reach, side="right")
+            counts = hi - lo
+            # Batches of receivers whose candidate lists fit the chunk budget.
+            budget = max(_CHUNK_CELLS, int(counts.max(initial=0)) + no_s.size)
+            ends = np.cumsum(counts + no_s.size)
+            start = 0
+            while start < rows.size:
+                base = ends[start - 1] if start else 0
+                stop = max(start + 1, int(np.searchsorted(ends, base + budget, side="right")))
+                b_rows, b_lo, b_cnt = rows[start:stop], lo[start:stop], counts[start:stop]
+                ri = np.repeat(b_rows, b_cnt)
+                offsets = np.arange(ri.size) - np.repeat(np.cumsum(b_cnt) - b_cnt, b_cnt)
+                ci = sorted_cols[np.repeat(b_lo, b_cnt) + offsets]
+                if no_s.size:
+                    ri = np.concatenate([ri, np.repeat(b_rows, no_s.size)])
+                    ci = np.concatenate([ci, np.tile(no_s, b_rows.size)])
+                emit(ri, ci, _pair_distances(r_zero, r_has, d_zero, d_has, ri, ci, p), t_i)
+                start = stop
+
+        for t_i in range(len(targets)):
+            rows = np.nonzero(r_need[:, t_i])[0]
+            cols = np.nonzero(d_elig[:, t_i])[0]
+            if rows.size == 0 or cols.size == 0:
+                continue
+            if band_idx is None:
+                dense(rows, cols, t_i)
+                continue
+            with_s = r_has[rows, band_idx]
+            if with_s.any():
+                banded(rows[with_s], cols, t_i)
+            if (~with_s).any():
+                dense(rows[~with_s], cols, t_i)
         if not pieces:
             return _empty_output()
         return pd.concat(pieces, ignore_index=True)[out_cols]
