@@ -32,12 +32,15 @@ def label_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def build_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
+def build_dictionary(df: DataFrame, columns: list[str], skip_nulls: bool = False) -> DataFrame:
     """``(column_name, label, n_rows, label_index)`` learned on every row of ``df``.
 
-    A null label is an error, raised here, before any index is used.
+    A null label is an error, raised here before any index is used, unless
+    ``skip_nulls``: then null labels take no rank and index to null.
     """
     counts = label_counts(df, columns)
+    if skip_nulls:
+        counts = counts.filter(F.col("label").isNotNull())
     w = Window.partitionBy("column_name").orderBy(F.col("n_rows").desc(), F.col("label").asc())
     dictionary = counts.withColumn("label_index", (F.row_number().over(w) - 1).cast("int"))
     dictionary = dictionary.cache()

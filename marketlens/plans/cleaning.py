@@ -44,8 +44,9 @@ class Dictionaries:
     sizes: dict[str, int]
 
     @classmethod
-    def learn(cls, df: DataFrame) -> "Dictionaries":
-        table = build_dictionary(df, LABEL_COLUMNS)
+    def learn(cls, df: DataFrame, skip_null_labels: bool = False) -> "Dictionaries":
+        """Learn on every row; a null label is an error unless it is skipped (null index)."""
+        table = build_dictionary(df, LABEL_COLUMNS, skip_nulls=skip_null_labels)
         return cls(table, dictionary_sizes(table))
 
 
