@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import tables
 from marketlens.llm.components import connected_components
+from marketlens.llm.sorted_groups import whole_groups
 from marketlens.session import cut_lineage
 
 #: As many hashes are counted at once as an 8-bit sum can hold, in blocks of this many sums.
@@ -109,19 +110,8 @@ def near_links(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None  # rows of the last entry, which the next batch may go on with
-        for batch in batches:
-            rows = [batch.column(i).to_numpy() for i in range(3)]
-            rows[2] = rows[2].view(np.uint64)
-            if held is not None:
-                rows = [np.concatenate(x) for x in zip(held, rows, strict=True)]
-            changes = np.flatnonzero((np.diff(rows[0]) != 0) | (np.diff(rows[1]) != 0))
-            cut = int(changes[-1]) + 1 if len(changes) else 0
-            if cut:
-                yield links_in(*(x[:cut] for x in rows))
-            held = [x[cut:] for x in rows]
-        if held is not None:
-            yield links_in(*held)
+        for kind, entry, found in whole_groups(batches, 2):
+            yield links_in(kind, entry, found.view(np.uint64))
 
     return (entries.select("kind", "bytes", "fingerprint").repartition("kind", "bytes")
             .sortWithinPartitions("kind", "bytes").mapInArrow(link, "a long, b long"))
