@@ -140,10 +140,10 @@ def _find_strings(min_bytes: int):
         for batch in batches:
             for row, text, is_open in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data = text.encode() if is_open else b""
-                for run in is_open or ():
-                    ids = bucket_ids(data[run["start"]:run["stop"] + min_bytes], min_bytes)
+                for start, stop in map(_start_and_stop, is_open or ()):
+                    ids = bucket_ids(data[start:stop + min_bytes], min_bytes)
                     held.append((ids, np.full(len(ids), row),
-                                 np.arange(run["start"], run["stop"] + 1, dtype=np.int32)))
+                                 np.arange(start, stop + 1, dtype=np.int32)))
                     n_held += len(ids)
                 if n_held >= LOCAL_ROWS:
                     ids, *rest = map(np.concatenate, zip(*held, strict=True))
@@ -162,10 +162,15 @@ def _judge_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             [pa.array(c[repeated]) for c in (row, start, start)], ["row", "start", "stop"])
 
 
-def _spans(found: list[dict] | None, min_bytes: int) -> list[tuple[int, int]]:
+def _start_and_stop(run: int) -> tuple[int, int]:
+    return run >> 32, run & 0xFFFFFFFF
+
+
+def _spans(found: list[int] | None, min_bytes: int) -> list[tuple[int, int]]:
     """Maximal runs of bytes that repeated strings cover."""
     spans: list[list[int]] = []
-    for start, stop in sorted((f["start"], f["stop"] + min_bytes) for f in found or ()):
+    for start, last in map(_start_and_stop, sorted(found or ())):
+        stop = last + min_bytes
         if spans and start <= spans[-1][1]:
             spans[-1][1] = max(spans[-1][1], stop)
         else:
@@ -210,7 +215,7 @@ def remove_repeated(docs: DataFrame, min_bytes: int = 200, text: str = "text",
              .mapInArrow(_judge_runs, "kind byte, row long, start int, stop int"))
     found = cut_lineage(found, "runs")
 
-    run = F.struct("start", "stop")
+    run = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")  # one number takes less room
     is_open = found.where(F.col("kind") == OPEN).groupBy("row").agg(F.collect_list(run).alias("open"))
     strings = (texts.join(is_open, "row").select("row", "text", "open")
                .mapInArrow(_find_strings(min_bytes), "slot long, state byte, row long, start int")
