@@ -1,9 +1,10 @@
 """Exact de-duplication by sorting the normalised content.
 
-Spark samples splitters and range-partitions the rows by their whole normalised
-text. An external sort then places equal texts next to each other, where
-neighbours are compared in full. A text that many rows share is dealt out in
-slices, each sorted and reduced by itself, and the slices' results are combined.
+Spark samples splitters and range-partitions the rows by the beginning of their
+normalised text, and by a slice number among texts that begin alike. An external
+sort then places equal texts next to each other, where neighbours are compared in
+full. Equal texts share a slice, but for a text that many rows share: its rows go to
+all slices, each is sorted and reduced by itself, and the results are combined.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: A text is dealt out in slices if it has at least one in so many of all rows.
 FREQUENT_SHARE = 1000
 SLICES = 64
+#: Characters of a text's beginning that a splitter holds.
+SPLITTER_CHARS = 32
 
 
 def without_white_space(text: Column) -> Column:
@@ -44,11 +47,13 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     frequent = (counts.where(F.col("n") * FREQUENT_SHARE >= total).where("n > 1")
                 .select("text_sha256", F.lit(True).alias("frequent")))
     sliced = rows.join(F.broadcast(frequent), "text_sha256", "left").withColumn(
-        "slice", F.when(F.col("frequent"), F.pmod(F.xxhash64("key"), F.lit(SLICES))).otherwise(0))
+        "slice", F.pmod(F.when(F.col("frequent"), F.xxhash64("key"))
+                        .otherwise(F.xxhash64("text_sha256")), F.lit(SLICES)))
+    sliced = sliced.withColumn("beginning", F.substring("content", 1, SPLITTER_CHARS))
 
     best_first = [F.desc("chars"), F.asc_nulls_last("key")]
-    equal = Window.partitionBy("content", "slice")
-    found = (sliced.repartitionByRange("content", "slice")
+    equal = Window.partitionBy("beginning", "slice", "content")
+    found = (sliced.repartitionByRange("beginning", "slice")
              .withColumns({
                  "place": F.row_number().over(equal.orderBy(*best_first)),
                  "best": F.first(F.struct("chars", "key")).over(equal.orderBy(*best_first)),

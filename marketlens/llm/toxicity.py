@@ -28,7 +28,7 @@ INSULTS = ("idiot", "moron", "stupid", "pathetic", "disgusting", "worthless", "l
            "trash", "clown")
 #: Lengths of the word beginnings that may become entries; they are written with a star.
 BEGINNINGS = (4, 5, 6)
-#: Judged texts that the lexicon is learned from, at most.
+#: Judged texts that the lexicon is learned from: of more, a random sample of about this size.
 MAX_JUDGED = 20_000
 #: Entries, and voters among which they are dealt; votes have at most 2 ** VOTERS patterns.
 MAX_ENTRIES, VOTERS = 256, 10
@@ -60,9 +60,10 @@ def learn_lexicon(judged: DataFrame, min_texts: int = 3) -> list[str]:
                 [pa.array([k[0] for k in keys]), pa.array([k[1] for k in keys], pa.int32()),
                  pa.array([found[k] for k in keys], pa.int64())], ["entry", "toxic", "n"])
 
-    rows = cut_lineage(judged.where("toxic is not null").select(
-        F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
-        .orderBy(F.xxhash64("text")).limit(MAX_JUDGED), "judged")
+    known = judged.where("toxic is not null")
+    share = min(1.0, MAX_JUDGED / max(1, known.count()))
+    rows = known.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
+    rows = rows.sample(share, seed=1) if share < 1 else rows
     counts = rows.mapInArrow(count, "entry string, toxic int, n long").groupBy("entry").agg(
         F.sum(F.col("n") * F.col("toxic")).alias("bad"),
         F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good"))
@@ -123,7 +124,7 @@ def score_toxicity(docs: DataFrame, judged: DataFrame, threshold: float = 0.3,
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, score (0 to 1) and predicted (1 from ``threshold`` on) for each row.
 
-    ``judged`` (text, toxic) is all that the judgements are taken from; at most
+    ``judged`` (text, toxic) is all that the judgements are taken from; about
     MAX_JUDGED of its rows are used. Without any, the fixed insults alone are the
     lexicon. Null and empty texts get the score of a text without entries. Repeated
     rows and keys, null keys and other columns change nothing but the shares that
