@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder of the source tables) and returns the rows
 that go on; all but the last return the columns of documents. Rows that share a
-doc_id stay or go together, and rows without one are never dropped.
+doc_id stay or go together, and rows without one are never dropped. ``docs`` is a
+table read from files.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the passages of 200 bytes or more that occur elsewhere."""
     text = F.when(F.col("text").isNotNull(), F.decode("kept", "UTF-8"))
-    changed = remove_repeated(docs, whole_characters=True).withColumn("text", text)
+    changed = remove_repeated(docs, whole_characters=True, from_files=True).withColumn("text", text)
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

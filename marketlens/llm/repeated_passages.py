@@ -192,7 +192,7 @@ def _on_characters(data: bytes, spans: list[tuple[int, int]]) -> list[tuple[int,
 
 
 def remove_repeated(docs: DataFrame, min_bytes: int = 200, text: str = "text",
-                    whole_characters: bool = False) -> DataFrame:
+                    whole_characters: bool = False, from_files: bool = False) -> DataFrame:
     """The rows with kept (binary: the bytes of ``text`` that stay) and removed (spans).
 
     Each byte that lies in a string of ``min_bytes`` bytes which also starts elsewhere
@@ -202,11 +202,13 @@ def remove_repeated(docs: DataFrame, min_bytes: int = 200, text: str = "text",
     empty. Columns named kept or removed are replaced, others stay as they are.
     Repeated rows repeat each other's text. An empty table gives an empty result.
 
-    ``docs`` is read several times and must give its rows in the same order each
-    time, as files do.
+    ``docs`` is read several times, and rows are known by their order. Say
+    ``from_files`` if it comes straight from files, which keep the order; other
+    tables are written to the shared folder first.
     """
     if min_bytes < 2 * FIRST:
         raise ValueError(f"min_bytes must be at least {2 * FIRST}")
+    docs = docs if from_files else cut_lineage(docs, "documents")
     marked = docs.withColumn("__row", F.monotonically_increasing_id())
     texts = marked.select(F.col("__row").alias("row"), F.coalesce(text, F.lit("")).alias("text"))
     found = (texts.mapInArrow(_find_runs(min_bytes), "slot long, content long, state byte, "
@@ -253,6 +255,6 @@ def documents_without_repeats(spark, folder: str) -> DataFrame:
     """What is left of each document without the passages of 200 bytes that occur elsewhere."""
     docs = tables.documents(spark, folder).select("doc_id", "text")
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
-    return remove_repeated(docs).select(
+    return remove_repeated(docs, from_files=True).select(
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
