@@ -28,7 +28,7 @@ from marketlens.operators.knn import (
     _tile_function,
     donor_stats,
 )
-from marketlens.session import DEFAULT_BROADCAST_ROWS
+from marketlens.session import cut_lineage
 
 
 def _bucket_keys(features: list[str], means: dict, spreads: dict, n_tables: int,
@@ -88,11 +88,8 @@ def approx_nearest_donors(receivers: DataFrame, donors: DataFrame, key: str,
         F.greatest(F.lit(1), F.ceil(F.col("nr") / F.lit(tiles.receivers))).cast("int").alias("br"),
         F.greatest(F.lit(1), F.ceil(F.col("nd") / F.lit(tiles.donors))).cast("int").alias("bd"),
     )
-    groups = groups.cache()
-    n_groups = groups.count()
+    groups = cut_lineage(groups, "groups")
     n_tiles = groups.agg(F.sum(F.col("br") * F.col("bd"))).collect()[0][0] or 1
-    if n_groups <= DEFAULT_BROADCAST_ROWS:
-        groups = F.broadcast(groups)
 
     rec_g = rec.join(groups, rec["r_group"] == groups["g"]).drop("g")
     don_g = don.join(groups, don["d_group"] == groups["g"]).drop("g")

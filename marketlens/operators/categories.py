@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import fold_label
-from marketlens.session import DEFAULT_BROADCAST_ROWS
+from marketlens.session import cut_lineage
 
 
 def _stacked_labels(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -43,11 +43,10 @@ def build_dictionary(df: DataFrame, columns: list[str], skip_nulls: bool = False
         counts = counts.filter(F.col("label").isNotNull())
     w = Window.partitionBy("column_name").orderBy(F.col("n_rows").desc(), F.col("label").asc())
     dictionary = counts.withColumn("label_index", (F.row_number().over(w) - 1).cast("int"))
-    dictionary = dictionary.cache()
+    dictionary = cut_lineage(dictionary, "dictionary")
     nulls = dictionary.filter(F.col("label").isNull()).select("column_name").collect()
     if nulls:
         names = sorted(r["column_name"] for r in nulls)
-        dictionary.unpersist()
         raise ValueError(f"null label in column(s) {names}; labels must be present to be indexed")
     return dictionary
 
@@ -58,24 +57,17 @@ def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
     return {r["column_name"]: int(r["count"]) for r in rows}
 
 
-def apply_dictionary(df: DataFrame, dictionary: DataFrame, mapping: dict[str, str],
-                     sizes: dict[str, int] | None = None,
-                     broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def apply_dictionary(df: DataFrame, dictionary: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Add the index column ``mapping[c]`` (int) for each label column ``c``.
 
     Labels compare exactly; a label missing from the dictionary gets a null index.
-    Each column's dictionary is broadcast when it has at most ``broadcast_rows``
-    labels, else joined by a shuffle.
     """
-    sizes = dictionary_sizes(dictionary) if sizes is None else sizes
     out = df
     for column, index_name in mapping.items():
         part = dictionary.filter(F.col("column_name") == F.lit(column)).select(
             F.col("label").alias(f"__label_{index_name}"),
             F.col("label_index").alias(index_name),
         )
-        if sizes.get(column, 0) <= broadcast_rows:
-            part = F.broadcast(part)
         out = out.join(part, out[column].cast("string") == part[f"__label_{index_name}"], "left")
         out = out.drop(f"__label_{index_name}")
     return out

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions.expressions import nan_to_null
 from marketlens.session import cut_lineage
 
 # Upper bound on distance-matrix cells held at once inside one tile chunk.
@@ -390,7 +391,8 @@ def _any_null(cols: list[str]) -> F.Column:
 def knn_impute(df: DataFrame, key: list[str] | str, features: list[str],
                targets: list[str] | None = None, k: int = 10, p: int | None = None,
                donors: DataFrame | None = None, donor_key: list[str] | str | None = None,
-               tiles: TileSizes = TileSizes(), checkpoint: bool = True) -> DataFrame:
+               tiles: TileSizes = TileSizes(), checkpoint: bool = True,
+               stats: DonorStats | None = None) -> DataFrame:
     """Fill each null target cell with the mean of its ``k`` nearest donors' values.
 
     ``df`` holds the rows to fill: the ``key`` columns (unique, non-null), the
@@ -400,7 +402,11 @@ def knn_impute(df: DataFrame, key: list[str] | str, features: list[str],
     unfilled values, so one filled cell never feeds another. A cell with no donor
     at a defined distance takes the mean of the target over the donors. Value
     columns come back as double in the input order; present values are unchanged
-    and the row count never changes.
+    and the row count never changes. NaN counts as null. A target that no donor has
+    is an error when a row lacks it.
+
+    A job that fills many batches from the same stored donors passes their
+    ``stats``, so that they are neither copied nor summed up again.
     """
     key_cols = _as_list(key)
     d_key = key_cols if donor_key is None else _as_list(donor_key)
@@ -408,14 +414,15 @@ def knn_impute(df: DataFrame, key: list[str] | str, features: list[str],
     value_cols = list(dict.fromkeys(list(features) + list(targets)))
     other_cols = [c for c in df.columns if c not in key_cols and c not in value_cols]
     typed = df.select(*key_cols, *other_cols,
-                      *[F.col(c).cast("double").alias(c) for c in value_cols])
+                      *[nan_to_null(F.col(c).cast("double")).alias(c) for c in value_cols])
     if checkpoint:
         typed = cut_lineage(typed)
     if donors is None:
         donor_rows = typed.select(*key_cols, *value_cols)
     else:
-        donor_rows = donors.select(*d_key, *[F.col(c).cast("double").alias(c) for c in value_cols])
-        if checkpoint:
+        donor_rows = donors.select(
+            *d_key, *[nan_to_null(F.col(c).cast("double")).alias(c) for c in value_cols])
+        if checkpoint and stats is None:
             donor_rows = cut_lineage(donor_rows)
 
     needs = _any_null(targets)
@@ -429,11 +436,14 @@ def knn_impute(df: DataFrame, key: list[str] | str, features: list[str],
                                    {"n_rec": F.count(F.when(needs, F.lit(1)))})
         n_rec = int(extra["n_rec"])
     else:
-        stats = donor_stats(donor_rows, list(features), targets)
+        stats = stats or donor_stats(donor_rows, list(features), targets)
         n_rec = receivers.count()
     if n_rec == 0:
         return typed.select(*df.columns)
     means = stats.means
+    empty = [t for t in targets if means[t] is None]
+    if empty and not receivers.filter(_any_null(empty)).isEmpty():
+        raise ValueError(f"no donor has a value for {', '.join(empty)}")
 
     chosen = nearest_donors(receivers, donor_rows, key_cols, features, targets, k=k, p=p,
                             donor_key=d_key, tiles=tiles, n_receivers=n_rec,

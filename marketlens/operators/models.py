@@ -113,6 +113,9 @@ def fit_forest(train: DataFrame, features: list[str], label: str, seed: int):
 
 def fit_forest_classifier(train: DataFrame, features: list[str], label: str, seed: int):
     """Random-forest classification (Gini splits), seeded; the label holds class indices."""
+    # Declared classes spare Spark a guess, which it refuses above 100.
+    n_classes = int(train.agg(F.max(label)).first()[0]) + 1
+    train = train.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
     assembled = assemble_features(train.select(*features, label), features, "__features")
     return RandomForestClassifier(featuresCol="__features", labelCol=label,
                                   numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, impurity="gini",

@@ -18,8 +18,8 @@ from marketlens.operators.columns import mask_ranges, missing_indicators
 from marketlens.operators.knn import TileSizes, knn_impute, nearest_donors
 from marketlens.operators.profile import null_profile
 from marketlens.operators.split import in_train
-from marketlens.functions.expressions import unit_hash
-from marketlens.session import cut_lineage, workspace
+from marketlens.functions.expressions import nan_to_null, unit_hash
+from marketlens.session import cut_lineage, output_table
 from marketlens.sources import tables
 from marketlens.sources.delimited import read_stage, write_stage
 from marketlens.sources.tables import (
@@ -52,14 +52,15 @@ class Dictionaries:
 
 def index_labels(df: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """Add ``Mar_st``, ``Edu``, ``Dt`` (int) from the dictionaries; unseen labels give null."""
-    return apply_dictionary(df, dictionaries.table, INDEX_NAMES, sizes=dictionaries.sizes)
+    return apply_dictionary(df, dictionaries.table, INDEX_NAMES)
 
 
 def masked_numeric(df: DataFrame, key: list[str], dictionaries: Dictionaries) -> DataFrame:
     """Key, then the 16 imputation columns as doubles after indexing and masking."""
     indexed = index_labels(df, dictionaries)
     masked = mask_ranges(indexed, IMPLAUSIBLE_RANGES)
-    return masked.select(*key, *[F.col(c).cast("double").alias(c) for c in IMPUTE_COLUMNS])
+    return masked.select(*key, *[nan_to_null(F.col(c).cast("double")).alias(c)
+                                for c in IMPUTE_COLUMNS])
 
 
 def clean_records(df: DataFrame, key: list[str] | str = "record_id",
@@ -90,13 +91,16 @@ class CleaningResult:
 
 
 def clean_export(raw: DataFrame, output_path: str | None = None,
-                 k: int = K_NEIGHBOURS) -> CleaningResult:
-    """Run the cleaning job on a raw export; write the result when a path is given.
+                 k: int = K_NEIGHBOURS, profile_path: str | None = None) -> CleaningResult:
+    """Run the cleaning job on a raw export; write its tables where a path is given.
 
-    The written folder is replaced; the returned table is read back from it, so
+    Written folders are replaced; the returned table is read back from it, so
     later jobs start from storage rather than from the imputation's lineage.
     """
     profile = null_profile(raw)
+    if profile_path is not None:
+        profile.write.mode("overwrite").parquet(profile_path)
+        profile = raw.sparkSession.read.parquet(profile_path)
     dictionaries = Dictionaries.learn(raw)
     cleaned = clean_records(raw, "record_id", dictionaries, k=k).select(*CLEANED_COLUMNS)
     if output_path is not None:
@@ -147,9 +151,10 @@ def missing_indicators_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_campaign_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned customer table, written under the session's shared folder and read back."""
+    """The cleaned customer table, written beside the null profile of the raw export."""
     raw = tables.campaign_raw(spark, data_dir)
-    result = clean_export(raw, workspace(spark, "clean_campaign_export", "cleaned"))
+    place = lambda table: output_table(spark, data_dir, "clean_campaign_export", table)
+    result = clean_export(raw, place("cleaned"), profile_path=place("raw_null_profile"))
     return result.cleaned
 
 
@@ -251,6 +256,6 @@ def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_cleaned_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist the cleaned table as headed CSV and read it back with its written schema."""
     cleaned = cleaned_campaign(spark, data_dir)
-    path = workspace(spark, "write_cleaned_stage", "cleaned_csv")
+    path = output_table(spark, data_dir, "write_cleaned_stage", "cleaned_csv")
     write_stage(cleaned, path, fmt="csv")
     return read_stage(spark, path, fmt="csv")

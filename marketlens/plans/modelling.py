@@ -8,7 +8,9 @@ the weight), so training and test sets never depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators.metrics import regression_metrics
@@ -28,7 +30,7 @@ from marketlens.plans.cleaning import (
     clean_export,
     cleaned_campaign,
 )
-from marketlens.session import workspace
+from marketlens.session import output_table
 from marketlens.sources import tables
 from marketlens.sources.tables import MODEL_FEATURES, MODEL_LABEL
 
@@ -88,8 +90,10 @@ def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-slot feature list and the label of every cleaned record."""
     cleaned = cleaned_campaign(spark, data_dir)
-    return cleaned.select("record_id", feature_array(MODEL_FEATURES).alias("features"),
-                          MODEL_LABEL)
+    known = [F.col(c).isNotNull() & ~F.isnan(c) for c in (*MODEL_FEATURES, MODEL_LABEL)]
+    features = F.when(reduce(Column.__and__, known), feature_array(MODEL_FEATURES)).otherwise(
+        F.raise_error(F.lit("a model feature or label is missing")))
+    return cleaned.select("record_id", features.alias("features"), MODEL_LABEL)
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +185,17 @@ def forest_education_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def evaluate_education_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out accuracy of the linear (0.8/80) and forest (0.7/80) models."""
+    """Held-out accuracy of the linear (0.8/80) and forest (0.7/80) models.
+
+    The linear model's formula and its held-out residuals are written as tables.
+    """
     cleaned = cleaned_campaign(spark, data_dir)
     model = linear_education_model(cleaned)
+    residuals = _test(cleaned, LINEAR_SPLIT).select(
+        "record_id", (F.col(MODEL_LABEL) - model.prediction()).alias("residual"))
+    for name, table in (("formula", model.formula(spark)), ("residuals", residuals)):
+        table.write.mode("overwrite").parquet(
+            output_table(spark, data_dir, "evaluate_education_models", name))
     linear = _test(cleaned, LINEAR_SPLIT).select(
         F.lit("linear").alias("model"), MODEL_LABEL, model.prediction().alias("prediction"))
     forest = _forest_test_predictions(cleaned).select(
@@ -202,17 +214,6 @@ def evaluate_education_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "rmse", "rmse_floor", "r2", "adjusted_r2")
 
 
-def linear_report(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The evaluation job's side reports: the formula and the held-out residuals."""
-    cleaned = cleaned_campaign(spark, data_dir)
-    model = linear_education_model(cleaned)
-    return {
-        "formula": model.formula(spark),
-        "residuals": _test(cleaned, LINEAR_SPLIT).select(
-            "record_id", (F.col(MODEL_LABEL) - model.prediction()).alias("residual")),
-    }
-
-
 def compare_models_shared_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear model and forest on one shared split (0.8, 80), so metrics are comparable."""
     cleaned = cleaned_campaign(spark, data_dir)
@@ -262,8 +263,7 @@ def prospect_scores(prospects: DataFrame, dictionaries: Dictionaries, model) ->
     """Apply the marital-status dictionary and the linear model to prospect rows."""
     from marketlens.operators.categories import apply_dictionary
 
-    indexed = apply_dictionary(prospects, dictionaries.table, {"Marital_Status": "Mar_st"},
-                               sizes=dictionaries.sizes)
+    indexed = apply_dictionary(prospects, dictionaries.table, {"Marital_Status": "Mar_st"})
     return indexed.select("prospect_id", model.prediction().alias("prediction"))
 
 
@@ -274,7 +274,8 @@ def clean_and_score_education(spark: SparkSession, data_dir: str) -> DataFrame:
     written schema, null-checked, then modelled on splits (0.8, 80) and (0.8, 50).
     """
     raw = tables.campaign_raw(spark, data_dir)
-    result = clean_export(raw, workspace(spark, "clean_and_score_education", "cleaned"))
+    place = lambda table: output_table(spark, data_dir, "clean_and_score_education", table)
+    result = clean_export(raw, place("cleaned"), profile_path=place("raw_null_profile"))
     cleaned = result.cleaned
     profile = null_profile(cleaned).collect()[0].asDict()
     if any(profile.values()):

@@ -1,6 +1,8 @@
-"""Where jobs keep their intermediate and output tables, and size-checked broadcasts.
+"""Where jobs keep their intermediate and output tables.
 
-Jobs write stage tables and cut long lineages under the folder the cluster names
+Output tables have a lasting place, the same in every session and apart for each
+data folder: below the setting ``spark.marketlens.output.dir``, or else in the
+warehouse. Jobs cut long lineages under the folder the cluster names
 in ``spark.checkpoint.dir``, so that a lost executor never loses more than a
 stage. The setting is read from the session. Only a local-mode session without
 one gets a fresh temporary folder; on a cluster an unset folder is an error,
@@ -9,14 +11,16 @@ because a machine-local folder is not visible to other executors.
 
 from __future__ import annotations
 
+import atexit
+import hashlib
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 200_000
+# The folder that this run makes below the checkpoint folder, by application.
+_OWN_FOLDERS: dict[str, str] = {}
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,15 +41,37 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def workspace(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder for a job's written tables."""
-    root = checkpoint_root(spark).rstrip("/")
-    return "/".join([root, "marketlens", *parts])
+def output_table(spark: SparkSession, data_dir: str, job: str, table: str) -> str:
+    """Where a job writes a table that lasts; a later run on the same data replaces it."""
+    root = spark.conf.get("spark.marketlens.output.dir", None)
+    root = root or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marketlens"
+    source = data_dir.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9.]+", "_", source.rsplit("/", 1)[-1])
+    digest = hashlib.sha256(source.encode()).hexdigest()[:10]
+    return "/".join([root.rstrip("/"), f"{name}-{digest}", job, table])
 
 
 def fresh_workspace(spark: SparkSession, *parts: str) -> str:
-    """A new, unused path under the shared checkpoint folder."""
-    return workspace(spark, *parts, uuid.uuid4().hex)
+    """A new, unused path under the shared checkpoint folder, gone when the program ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _OWN_FOLDERS:
+        own = f"{checkpoint_root(spark).rstrip('/')}/marketlens-{uuid.uuid4().hex}"
+        _OWN_FOLDERS[application] = own
+        atexit.register(_remove_own_folder, spark, own)
+    return "/".join([_OWN_FOLDERS[application], *parts, uuid.uuid4().hex])
+
+
+def _remove_own_folder(spark: SparkSession, own: str) -> None:
+    context = spark.sparkContext
+    if context._jsc is not None and not context._jsc.sc().isStopped():
+        path = context._jvm.org.apache.hadoop.fs.Path(own)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def is_complete(spark: SparkSession, table: str) -> bool:
+    """Whether a table has been written to its end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/_SUCCESS")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -60,14 +86,3 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = fresh_workspace(spark, "lineage", name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def size_checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                           n_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Above the bound the join falls back to a shuffle join, so the broadcast
-    never grows with the data.
-    """
-    n = df.count() if n_rows is None else n_rows
-    return F.broadcast(df) if n <= max_rows else df

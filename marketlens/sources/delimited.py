@@ -10,22 +10,39 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Suffix of the folder that holds a CSV stage's schema, next to the stage folder.
 _SCHEMA_SUFFIX = ".schema"
 
 
+# Quotes keep separators, line breaks and white space in a field, and tell an empty text
+# from a missing one. A quote within a field is doubled.
+_QUOTING = {"header": True, "quote": '"', "escape": '"', "nullValue": "",
+            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# What a quoted empty field is read as at first: a private character that no text holds.
+_EMPTY = "\ue000"
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
+    """Write headed delimited text that `read_delimited` reads back unchanged."""
+    df.write.options(**_QUOTING, emptyValue='""', sep=sep).csv(path)
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str = "\t",
                    schema: T.StructType | None = None) -> DataFrame:
     """Delimited text with a header line; types inferred only when no schema is given.
 
-    Empty fields are null, short rows are padded with nulls and long rows cut.
+    Empty fields are null, quoted empty fields are empty text, short rows are padded
+    with nulls and long rows cut.
     """
-    reader = spark.read.option("header", True).option("sep", sep).option("mode", "PERMISSIVE")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+    reader = spark.read.options(**_QUOTING, sep=sep, emptyValue=_EMPTY, multiLine=True,
+                                mode="PERMISSIVE")
+    read = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    df = read.csv(path)
+    return df.withColumns({name: F.when(F.col(name) == _EMPTY, "").otherwise(F.col(name))
+                           for name, kind in df.dtypes if kind == "string"})
 
 
 def write_stage(df: DataFrame, path: str, fmt: str = "csv") -> None:

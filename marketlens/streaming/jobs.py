@@ -7,8 +7,8 @@ restarted query resumes after the last committed micro-batch. Every batch
 writes to a folder named after its batch id, replacing it, so a batch that is
 replayed after a failure overwrites its own output instead of adding to it.
 
-State is Spark's: de-duplication of repeated deliveries is a watermarked
-``dropDuplicatesWithinWatermark`` (state bounded by the watermark), the
+Repeated deliveries of a change carry its receive time, so a batch compares its
+changes with what other batches wrote for the same days, however late it comes. The
 latest change per customer is a streaming ``max`` aggregation keyed by customer
 (state partitioned by key, one row per customer), and the null profile is a
 global streaming aggregate.
@@ -18,12 +18,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.expressions import normalized_op
+from marketlens.operators.knn import donor_stats
 from marketlens.operators.models import LinearModel
 from marketlens.plans.cleaning import Dictionaries
 from marketlens.plans.modelling import prospect_scores
@@ -32,11 +33,12 @@ from marketlens.plans.updates import (
     impute_changes,
     latest_export_rows,
 )
+from marketlens.session import cut_lineage, is_complete
 from marketlens.sources.export_lines import parse_export_lines
-from marketlens.sources.tables import ATTRIBUTES
+from marketlens.sources.tables import ATTRIBUTES, IMPUTE_COLUMNS
 
-# How late a repeated delivery of a change may arrive, by its receive time.
-DUPLICATE_DELAY = "1 day"
+# Parts of the customer table; a batch rewrites those that hold its customers.
+CUSTOMER_BUCKETS = 64
 _ATTRS_BUT_ID = [c for c in ATTRIBUTES if c != "ID"]
 
 
@@ -111,13 +113,19 @@ def customer_updates_stream(raw: DataFrame, changes: DataFrame, paths: StreamPat
                             available_now: bool = True) -> StreamingQuery:
     """Merge the change feed into the customer table as changes arrive.
 
-    The target starts as the export's latest row per customer (written once).
+    The target starts as the export's latest row per customer (written once, and
+    anew if an earlier start was cut off). After each batch, `read_customers` gives
+    the current table.
     Spark keeps, per customer, the newest change seen so far (by
     ``changed_at`` then ``change_id``); each batch writes the customers whose
     newest change moved. A late change older than the one applied never wins,
     repeated deliveries change nothing, and a newest delete stays a delete.
     """
-    latest_export_rows(raw).write.mode("ignore").parquet(paths.table("initial"))
+    spark = raw.sparkSession
+    if not is_complete(spark, paths.table("initial")):
+        latest_export_rows(raw).write.mode("overwrite").parquet(paths.table("initial"))
+    if not is_complete(spark, paths.table("customers")):
+        _write_customers(raw, paths, None)
     effective = changes.withColumn("op", normalized_op(F.col("op"))).filter(
         F.col("op").isin("upsert", "delete")
     )
@@ -128,18 +136,40 @@ def customer_updates_stream(raw: DataFrame, changes: DataFrame, paths: StreamPat
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.select("ID", "w.*").write.mode("overwrite").parquet(
             paths.batch_folder("newest", batch_id))
+        buckets = [r[0] for r in batch.select(_customer_bucket()).distinct().collect()]
+        if buckets:
+            _write_customers(raw, paths, buckets)
 
     return _start(newest, paths, handle, mode="update", available_now=available_now)
 
 
+def _customer_bucket() -> Column:
+    return F.pmod(F.xxhash64("ID"), F.lit(CUSTOMER_BUCKETS)).cast("int").alias("bucket")
+
+
+def _write_customers(raw: DataFrame, paths: StreamPaths, buckets: list[int] | None) -> None:
+    """Replace the given parts of the customer table, or all; deleted customers stay as a mark."""
+    merged = merged_customers(raw, paths).withColumn("bucket", _customer_bucket())
+    if buckets is not None:
+        merged = merged.where(F.col("bucket").isin(buckets))
+    (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+     .option("partitionOverwriteMode", "static" if buckets is None else "dynamic")
+     .parquet(paths.table("customers")))
+
+
+def read_customers(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The customer table as of the last batch."""
+    return spark.read.parquet(paths.table("customers")).where("not deleted").drop("deleted", "bucket")
+
+
 NEWEST_SCHEMA = T.StructType(
     [T.StructField("ID", T.LongType()), T.StructField("changed_at", T.TimestampType()),
      T.StructField("change_id", T.LongType()), T.StructField("op", T.StringType())]
 )
 
 
-def customer_table(raw: DataFrame, paths: StreamPaths) -> DataFrame:
-    """The current customer table: initial rows, overridden by the newest change per customer."""
+def merged_customers(raw: DataFrame, paths: StreamPaths) -> DataFrame:
+    """Initial rows, overridden by the newest change per customer; ``deleted`` marks deletes."""
     spark = raw.sparkSession
     initial = spark.read.parquet(paths.table("initial"))
     attr_types = {f.name: f.dataType for f in raw.schema.fields}
@@ -150,9 +180,10 @@ def customer_table(raw: DataFrame, paths: StreamPaths) -> DataFrame:
         F.max(F.struct("changed_at", "change_id", "op", *_ATTRS_BUT_ID)).alias("w")
     ).select("ID", "w.*")
     base = initial.join(winners.select("ID"), "ID", "left_anti")
-    kept = base.select(*ATTRIBUTES, F.lit(None).cast("timestamp").alias("changed_at"))
-    upserted = winners.filter(F.col("op") == "upsert").select(*MERGED_COLUMNS)
-    return kept.unionByName(upserted)
+    kept = base.select(*ATTRIBUTES, F.lit(None).cast("timestamp").alias("changed_at"),
+                       F.lit(False).alias("deleted"))
+    changed = winners.select(*MERGED_COLUMNS, (F.col("op") == "delete").alias("deleted"))
+    return kept.unionByName(changed)
 
 
 # ---------------------------------------------------------------------------
@@ -185,16 +216,26 @@ def clean_updates_stream(changes: DataFrame, dictionaries: Dictionaries, cleaned
                          paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Clean upserts as they arrive; a repeated delivery of a change is cleaned once.
 
-    Dictionaries and donor rows are fixed before the stream starts.
+    Dictionaries and donor rows are fixed before the stream starts. A change is
+    never too late: its copies share ``received_at``, so each batch leaves out the
+    changes that other batches wrote for the same days.
     """
-    unique = (changes.withWatermark("received_at", DUPLICATE_DELAY)
-              .dropDuplicatesWithinWatermark(["change_id"]))
+    spark = changes.sparkSession
+    stats = donor_stats(cleaned, IMPUTE_COLUMNS, IMPUTE_COLUMNS)
+    written = T.StructType([T.StructField("change_id", T.LongType()),
+                            T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        filled = impute_changes(batch, dictionaries, cleaned)
-        filled.write.mode("overwrite").parquet(paths.batch_folder("cleaned", batch_id))
-
-    return _start(unique, paths, handle, available_now=available_now)
+        earlier = read_batches(spark, paths, "changes", written).where(F.col("batch") != batch_id)
+        new = (batch.withColumn("day", F.to_date("received_at"))
+               .join(earlier.drop("batch"), ["change_id", "day"], "left_anti"))
+        new = cut_lineage(new, "new_changes")
+        impute_changes(new, dictionaries, cleaned, stats=stats).write.mode("overwrite").parquet(
+            paths.batch_folder("cleaned", batch_id))
+        new.select("change_id", "day").distinct().write.mode("overwrite").partitionBy("day").parquet(
+            paths.batch_folder("changes", batch_id))
+
+    return _start(changes, paths, handle, available_now=available_now)
 
 
 # ---------------------------------------------------------------------------
