@@ -216,6 +216,9 @@ def remove_repeated(docs: DataFrame, min_bytes: int = 200, text: str = "text",
              .repartition("slot").sortWithinPartitions("slot", "content")
              .mapInArrow(_judge_runs, "kind byte, row long, start int, stop int"))
     found = cut_lineage(found, "runs")
+    # Spark deletes the shuffle files behind a stored table once the JVM has noticed that
+    # nothing refers to them. Asking it now keeps them from piling up with those to come.
+    docs.sparkSession._jvm.System.gc()
 
     run = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")  # one number takes less room
     is_open = found.where(F.col("kind") == OPEN).groupBy("row").agg(F.collect_list(run).alias("open"))
