@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.columns import missing_indicators
 from marketlens.operators.metrics import regression_metrics
 from marketlens.operators.models import (
     feature_array,
@@ -29,10 +30,11 @@ from marketlens.plans.cleaning import (
     Dictionaries,
     clean_export,
     cleaned_campaign,
+    masked_numeric,
 )
 from marketlens.session import output_table
 from marketlens.sources import tables
-from marketlens.sources.tables import MODEL_FEATURES, MODEL_LABEL
+from marketlens.sources.tables import INDICATORS, MODEL_FEATURES, MODEL_LABEL
 
 # The splits the project uses: (training weight, seed).
 LINEAR_SPLIT = (0.8, 80)
@@ -306,4 +308,7 @@ def describe_cleaned_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name and type of each cleaned column, as handed to the modelling jobs."""
     from marketlens.operators.profile import describe_schema
 
-    return describe_schema(cleaned_campaign(spark, data_dir))
+    # Filling the gaps changes neither names nor types, so the table before it will do.
+    raw = tables.campaign_raw(spark, data_dir)
+    masked = masked_numeric(raw, ["record_id"], Dictionaries.learn(raw))
+    return describe_schema(missing_indicators(masked, INDICATORS).select(*CLEANED_COLUMNS))
