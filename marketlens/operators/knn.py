@@ -10,19 +10,17 @@ have the target present and may lack other columns. Squared terms are added in
 column order and donors rank by ``(distance, donor key)``, so ties go to the
 smaller key and the result does not depend on partitioning.
 
-Plan. Receivers and donors are hashed into blocks sized from their row counts;
-one tile is a (receiver block, donor block) pair, formed by a cogroup so that
-each receiver meets each donor exactly once. Inside a tile NumPy computes the
-distance matrix in bounded chunks and keeps only the ``k`` best donors per
-receiver and target; a Spark window then takes the global top ``k`` over the
-tiles. No pair is ever materialised as a row, no group holds more than a tile,
-and hot values (a shared customer number, say) do not concentrate work, because
-blocks come from a hash of the unique key.
+Plan. Donors lie in blocks of similar rows, and a receiver goes only to the blocks that
+can hold one of its nearest (:mod:`marketlens.operators.donor_blocks`). A block with many
+donors or many receivers is dealt into tiles of bounded size by a hash of the unique key,
+so hot values (a shared customer number, say) do not concentrate work. A donor is copied
+once for each ``TileSizes.receivers`` receivers of its own block. Inside a tile NumPy keeps
+the ``k`` best donors per receiver and target; a Spark window then takes the best ``k`` over
+the tiles. No pair is ever a row before that.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,272 +30,117 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.expressions import nan_to_null
+from marketlens.operators.donor_blocks import DonorBlocks, as_matrix, donor_blocks, pair_distances
 from marketlens.session import cut_lineage
 
-# Upper bound on distance-matrix cells held at once inside one tile chunk.
-_CHUNK_CELLS = 1 << 18
+# Distances held at once while a tile is searched.
+_CHUNK_CELLS = 1 << 20
+# Most shuffle partitions; each then works through several tiles, one after the other.
+_MOST_PARTITIONS = 10_000
 
 
 @dataclass(frozen=True)
 class TileSizes:
-    """Rows per receiver block and per donor block of a tile."""
+    """Most receivers and donors, on average, that one task compares at once."""
 
-    receivers: int = 1024
+    receivers: int = 16384
     donors: int = 65536
 
 
-def _pair_distances(r_zero, r_has, d_zero, d_has, ri, ci, p):
-    """Exact distances of the receiver/donor pairs ``(ri[i], ci[i])``.
+def _nearest_in_tile(x: np.ndarray, y: np.ndarray, k: int, p: float):
+    """Receiver, donor and distance of the ``k`` best donors of each receiver; ties to the first.
 
-    Squared differences are added in column order with absent terms as zero,
-    then scaled by ``p / |C|``; undefined distances are infinite.
+    Matrix products give all squared distances up to rounding; those that rounding could bring
+    among the ``k`` smallest are computed exactly.
     """
-    acc = np.zeros(ri.size)
-    shared = np.zeros(ri.size)
-    for j in range(r_zero.shape[1]):
-        both = r_has[ri, j] & d_has[ci, j]
-        diff = r_zero[ri, j] - d_zero[ci, j]
-        diff[~both] = 0.0
-        acc += diff * diff
-        shared += both
-    with np.errstate(divide="ignore", invalid="ignore"):
-        dist = np.sqrt((p / shared) * acc)
-    dist[shared == 0] = np.inf
-    return dist
-
-
-def _first_k_per_row(rows, dist, cols, k):
-    """Indices of the k best pairs per row by (distance, column); infinite distances dropped."""
-    keep = np.isfinite(dist)
-    rows, dist, cols = rows[keep], dist[keep], cols[keep]
-    order = np.lexsort((cols, dist, rows))
-    rows, dist, cols = rows[order], dist[order], cols[order]
-    if rows.size == 0:
-        return rows, dist, cols
-    starts = np.r_[0, np.nonzero(np.diff(rows))[0] + 1]
-    run_start = np.repeat(starts, np.diff(np.r_[starts, rows.size]))
-    within = np.arange(rows.size) - run_start
-    sel = within < k
-    return rows[sel], dist[sel], cols[sel]
-
-
-def _tile_function(r_key, d_key, features, targets, k, p, key_dtypes, bound_features):
-    """Build the per-tile pandas function for ``cogroup().applyInPandas``.
-
-    Receivers that have the widest ``bound_features`` column are searched along
-    the donors sorted by it (see ``banded``); the others get a lower bound on
-    every distance from the ``bound_features`` alone (their squared differences
-    are a subset of the distance's terms), the exact distances of the ``k``
-    donors with the smallest bound give an upper bound on the ``k``-th distance,
-    and only donors whose lower bound does not exceed it get an exact distance.
-    Either way the result is the same as comparing all pairs.
-    """
-    n_feat = len(features)
-    r_names = list(r_key)
-    d_names = list(d_key)
-    bound_idx = [features.index(c) for c in bound_features]
-    # The bound drops the factor p / |C|, which is at least min(1, p / n_feat).
-    bound_scale = min(1.0, p / n_feat)
-    # Donors are searched in order of the widest column when receivers have it.
-    band_idx = bound_idx[0] if bound_idx else None
-
-    def tile(rec: pd.DataFrame, don: pd.DataFrame) -> pd.DataFrame:
-        out_cols = r_names + ["target_pos"] + d_names + ["distance", "donor_value"]
-        if rec.empty or don.empty:
-            return _empty_output()
-        don = don.sort_values(d_key, kind="mergesort").reset_index(drop=True)
-        r_feat = rec[features].to_numpy(dtype=np.float64, na_value=np.nan)
-        d_feat = don[features].to_numpy(dtype=np.float64, na_value=np.nan)
-        r_tgt = rec[targets].to_numpy(dtype=np.float64, na_value=np.nan)
-        d_tgt = don[targets].to_numpy(dtype=np.float64, na_value=np.nan)
-        r_has = ~np.isnan(r_feat)
-        d_has = ~np.isnan(d_feat)
-        r_zero = np.where(r_has, r_feat, 0.0)
-        d_zero = np.where(d_has, d_feat, 0.0)
-        r_need = np.isnan(r_tgt)
-        d_elig = ~np.isnan(d_tgt)
-        n_rec, n_don = len(rec), len(don)
-        pieces = []
-
-        def emit(ri, ci, dist, t_i):
-            ri, dist, ci = _first_k_per_row(ri, dist, ci, k)
-            if ri.size == 0:
-                return
-            piece = {}
-            for name in r_names:
-                piece[name] = rec[name].to_numpy()[ri]
-            piece["target_pos"] = np.full(ri.size, t_i, dtype=np.int32)
-            for name in d_names:
-                piece[name] = don[name].to_numpy()[ci]
-            piece["distance"] = dist
-            piece["donor_value"] = d_tgt[ci, t_i]
-            pieces.append(pd.DataFrame(piece))
-
-        def dense(rows_all, cols, t_i):
-            """Bounded-chunk search: lower bound on all pairs, exact distance on survivors."""
-            chunk = max(1, _CHUNK_CELLS // max(cols.size, 1))
-            for start in range(0, rows_all.size, chunk):
-                rows = rows_all[start:start + chunk]
-                lb = np.zeros((rows.size, cols.size))
-                for j in bound_idx:
-                    diff = r_zero[rows, j][:, None] - d_zero[cols, j][None, :]
-                    diff[~r_has[rows, j], :] = 0.0
-                    diff[:, ~d_has[cols, j]] = 0.0
-                    lb += diff * diff
-                if bound_scale < 1.0:
-                    lb *= bound_scale
-                if cols.size > k:
-                    probe = np.argpartition(lb, k - 1, axis=1)[:, :k]
-                    pr = np.repeat(rows, k)
-                    pc = cols[probe.ravel()]
-                    probe_dist = _pair_distances(r_zero, r_has, d_zero, d_has, pr, pc, p)
-                    upper = probe_dist.reshape(rows.size, k).max(axis=1)
-                    bound = np.where(np.isfinite(upper), upper * upper * (1 + 1e-9), np.inf)
-                    cand_r, cand_c = np.nonzero(lb <= bound[:, None])
-                else:
-                    cand_r, cand_c = np.nonzero(np.ones_like(lb, dtype=bool))
-                ri, ci = rows[cand_r], cols[cand_c]
-                emit(ri, ci, _pair_distances(r_zero, r_has, d_zero, d_has, ri, ci, p), t_i)
-
-        def banded(rows, cols, t_i):
-            """Sorted-band search on the widest column for receivers that have it.
-
-            ``|x_s - y_s|`` is a lower bound on the distance, so once some ``k``
-            donors give an upper bound ``U`` on the ``k``-th distance, only donors
-            with ``y_s`` within ``U`` of ``x_s`` (or without ``y_s``) can qualify.
-            """
-            s_idx = band_idx
-            has_s = d_has[cols, s_idx]
-            sorted_cols = cols[has_s][np.argsort(d_zero[cols[has_s], s_idx], kind="mergesort")]
-            no_s = cols[~has_s]
-            sv = d_zero[sorted_cols, s_idx]
-            n_sorted = sorted_cols.size
-            x = r_zero[rows, s_idx]
-            pos = np.searchsorted(sv, x)
-            width = min(2 * k, n_sorted)
-            lo0 = np.clip(pos - k, 0, max(n_sorted - width, 0))
-            probe_pos = lo0[:, None] + np.arange(width)[None, :]
-            pr = np.repeat(rows, width)
-            pc = sorted_cols[probe_pos.ravel()] if width else np.empty(0, dtype=np.int64)
-            probe_dist = _pair_distances(r_zero, r_has, d_zero, d_has, pr, pc, p)
-            probe_dist = probe_dist.reshape(rows.size, width) if width else np.full((rows.size, 0), np.inf)
-            if width >= k:
-                upper = np.partition(probe_dist, k - 1, axis=1)[:, k - 1]
-            else:
-                upper = np.full(rows.size, np.inf)
-            reach = np.where(np.isfinite(upper), upper * (1 + 1e-9) / np.sqrt(bound_scale), np.inf)
-            lo = np.searchsorted(sv, x - reach, side="left")
-            hi = np.searchsorted(sv, x + reach, side="right")
-            counts = hi - lo
-            # Batches of receivers whose candidate lists fit the chunk budget.
-            budget = max(_CHUNK_CELLS, int(counts.max(initial=0)) + no_s.size)
-            ends = np.cumsum(counts + no_s.size)
-            start = 0
-            while start < rows.size:
-                base = ends[start - 1] if start else 0
-                stop = max(start + 1, int(np.searchsorted(ends, base + budget, side="right")))
-                b_rows, b_lo, b_cnt = rows[start:stop], lo[start:stop], counts[start:stop]
-                ri = np.repeat(b_rows, b_cnt)
-                offsets = np.arange(ri.size) - np.repeat(np.cumsum(b_cnt) - b_cnt, b_cnt)
-                ci = sorted_cols[np.repeat(b_lo, b_cnt) + offsets]
-                if no_s.size:
-                    ri = np.concatenate([ri, np.repeat(b_rows, no_s.size)])
-                    ci = np.concatenate([ci, np.tile(no_s, b_rows.size)])
-                emit(ri, ci, _pair_distances(r_zero, r_has, d_zero, d_has, ri, ci, p), t_i)
-                start = stop
-
-        for t_i in range(len(targets)):
-            rows = np.nonzero(r_need[:, t_i])[0]
-            cols = np.nonzero(d_elig[:, t_i])[0]
-            if rows.size == 0 or cols.size == 0:
-                continue
-            if band_idx is None:
-                dense(rows, cols, t_i)
+    x_zero, y_zero = np.nan_to_num(x), np.nan_to_num(y)
+    in_x, in_y = (~np.isnan(x)).astype(float), (~np.isnan(y)).astype(float)
+    y_squares = y_zero * y_zero
+    largest = y_squares.sum(axis=1).max()
+    step = max(1, _CHUNK_CELLS // len(y))
+    for start in range(0, len(x), step):
+        part = slice(start, start + step)
+        x_squares = x_zero[part] ** 2
+        shared = in_x[part] @ in_y.T
+        rough = x_squares @ in_y.T + in_x[part] @ y_squares.T - 2 * (x_zero[part] @ y_zero.T)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            rough = np.where(shared > 0, rough * (p / shared), np.inf)
+        rounding = 1e-12 * p * (x_squares.sum(axis=1) + largest)
+        last = np.partition(rough, k - 1, axis=1)[:, k - 1] if len(y) > k else np.inf
+        ri, di = np.nonzero((rough <= (last + rounding)[:, None]) & (shared > 0))
+        distance = pair_distances(x[part], y, ri, di, p)
+        order = np.lexsort((di, distance, ri))
+        ri, di, distance = ri[order], di[order], distance[order]
+        best = np.arange(len(ri)) - np.searchsorted(ri, ri) < k
+        yield ri[best] + start, di[best], distance[best]
+
+
+def _tile_search(r_key: list[str], d_key: list[str], features: list[str], targets: list[str],
+                 k: int, p: float, names: list[str]):
+    """The function that compares one tile's receivers with its donors."""
+
+    def search(receivers: pd.DataFrame, donors: pd.DataFrame) -> pd.DataFrame:
+        if receivers.empty or donors.empty:
+            return pd.DataFrame({name: [] for name in names})
+        donors = donors.sort_values(d_key, kind="stable")
+        x, y = (as_matrix(side[[f"{s}v_{c}" for c in features]])
+                for side, s in ((receivers, "r"), (donors, "d")))
+        found = [pd.DataFrame({name: [] for name in names})]
+        for position, target in enumerate(targets):
+            need = np.flatnonzero(receivers[f"rv_{target}"].isna())
+            lend = np.flatnonzero(donors[f"dv_{target}"].notna())
+            if not need.size or not lend.size:
                 continue
-            with_s = r_has[rows, band_idx]
-            if with_s.any():
-                banded(rows[with_s], cols, t_i)
-            if (~with_s).any():
-                dense(rows[~with_s], cols, t_i)
-        if not pieces:
-            return _empty_output()
-        return pd.concat(pieces, ignore_index=True)[out_cols]
-
-    def _empty_output() -> pd.DataFrame:
-        # A side with no rows may arrive without columns, so types come from the schema.
-        cols = {}
-        for name in r_names:
-            cols[name] = np.empty(0, dtype=key_dtypes[name])
-        cols["target_pos"] = np.empty(0, dtype=np.int32)
-        for name in d_names:
-            cols[name] = np.empty(0, dtype=key_dtypes[name])
-        cols["distance"] = np.empty(0, dtype=np.float64)
-        cols["donor_value"] = np.empty(0, dtype=np.float64)
-        return pd.DataFrame(cols)
-
-    return tile
-
-
-def _numpy_dtype(dt: T.DataType):
-    if isinstance(dt, T.LongType):
-        return np.int64
-    if isinstance(dt, (T.IntegerType, T.ShortType, T.ByteType)):
-        return np.int32
-    if isinstance(dt, (T.DoubleType, T.FloatType)):
-        return np.float64
-    return object
-
-
-# Number of widest-spread features used for the pruning bound.
-BOUND_FEATURES = 5
-
-
-@dataclass
-class DonorStats:
-    """Row count, target means and feature spreads of the donors, from one aggregate."""
-
-    n_rows: int
-    means: dict
-    spreads: dict
-
-    def widest(self, features: list[str], m: int = BOUND_FEATURES) -> list[str]:
-        ranked = sorted((c for c in features if self.spreads.get(c) is not None),
-                        key=lambda c: -self.spreads[c])
-        return ranked[:m]
-
-
-def donor_stats(donors: DataFrame, features: list[str], targets: list[str],
-                extra: dict | None = None) -> tuple:
-    """One aggregate pass over the donors: count, target means, feature spreads (+ extras)."""
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    aggs += [F.avg(c).alias(f"__mean_{i}") for i, c in enumerate(targets)]
-    aggs += [F.stddev_pop(c).alias(f"__sd_{i}") for i, c in enumerate(features)]
-    aggs += [e.alias(f"__x_{name}") for name, e in (extra or {}).items()]
-    row = donors.agg(*aggs).collect()[0]
-    stats = DonorStats(
-        int(row["__n"]),
-        {c: row[f"__mean_{i}"] for i, c in enumerate(targets)},
-        {c: row[f"__sd_{i}"] for i, c in enumerate(features)},
-    )
-    if extra:
-        return stats, {name: row[f"__x_{name}"] for name in extra}
-    return stats
-
-
-def _block_count(n_rows: int, per_block: int) -> int:
-    return max(1, math.ceil(n_rows / max(per_block, 1)))
+            for ri, di, distance in _nearest_in_tile(x[need], y[lend], k, p):
+                r, d = receivers.iloc[need[ri]], donors.iloc[lend[di]]
+                found.append(pd.DataFrame(
+                    {c: r[c].to_numpy() for c in r_key} | {"target_pos": np.int32(position)}
+                    | {c: d[c].to_numpy() for c in d_key}
+                    | {"distance": distance, "donor_value": d[f"dv_{target}"].to_numpy()}))
+        found = [part for part in found if len(part)] or found
+        return pd.concat(found, ignore_index=True)[names]
+
+    return search
 
 
 def _as_list(key: list[str] | str) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def deal_tiles(receivers: DataFrame, donors: DataFrame, r_key: list[str], d_key: list[str],
+               blocks: DonorBlocks, tiles: TileSizes) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with a tile number, a row for each tile that it takes part in, and the tile count.
+
+    ``receivers`` carry the ``blocks`` they search, ``donors`` their ``block``.
+    """
+    searched = receivers.select(F.explode("blocks").alias("block")).groupBy("block").count()
+    table, n_tiles = [], 0
+    # One row for each block, whose number is bounded.
+    for row in sorted(searched.collect()):
+        r_slices = -(-row["count"] // tiles.receivers)
+        d_slices = -(-int(blocks.rows[row.block]) // tiles.donors)
+        table.append((row.block, n_tiles, r_slices, d_slices))
+        n_tiles += r_slices * d_slices
+    spark = receivers.sparkSession
+    plan = F.broadcast(spark.createDataFrame(
+        table, "block int, first int, r_slices int, d_slices int"))
+    r_slice = F.pmod(F.xxhash64(*r_key), "r_slices").cast("int")
+    d_slice = F.pmod(F.xxhash64(*d_key), "d_slices").cast("int")
+    r_tiles = F.transform(F.sequence(F.lit(0), F.col("d_slices") - 1),
+                          lambda d: F.col("first") + r_slice * F.col("d_slices") + d)
+    d_tiles = F.transform(F.sequence(F.lit(0), F.col("r_slices") - 1),
+                          lambda r: F.col("first") + r * F.col("d_slices") + d_slice)
+    dealt = (receivers.withColumn("block", F.explode("blocks")).drop("blocks").join(plan, "block")
+             .withColumn("r_tile", F.explode(r_tiles)),
+             donors.join(plan, "block").withColumn("d_tile", F.explode(d_tiles)))
+    return *(side.drop("block", "first", "r_slices", "d_slices") for side in dealt), n_tiles
+
+
 def nearest_donors(receivers: DataFrame, donors: DataFrame, key: list[str] | str,
                    features: list[str], targets: list[str] | None = None, k: int = 10,
                    p: int | None = None, donor_key: list[str] | str | None = None,
-                   tiles: TileSizes = TileSizes(), n_receivers: int | None = None,
-                   n_donors: int | None = None,
-                   bound_features: list[str] | None = None) -> DataFrame:
+                   tiles: TileSizes = TileSizes(), blocks: DonorBlocks | None = None,
+                   most_blocks: int | None = None) -> DataFrame:
     """The ``k`` nearest donors of every receiver, for each target it lacks.
 
     ``receivers`` carry the ``key`` columns and ``donors`` the ``donor_key``
@@ -309,76 +152,56 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, key: list[str] | str
 
     Returns one row per receiver, target and chosen donor: ``r_<key>``,
     ``target``, ``d_<donor_key>``, ``rank`` from 1, ``distance``, ``donor_value``.
-    Fewer than ``k`` rows when fewer donors qualify. ``bound_features`` (by
-    default the widest-spread features) only steer pruning, never the result.
+    Fewer than ``k`` rows when fewer donors qualify.
+
+    ``blocks`` describe the donors where a job has them already. ``most_blocks`` makes the
+    search approximate: a receiver goes to that many blocks, those nearest to it, so that the
+    work per receiver stays the same however many donors there are. Distances stay exact.
     """
     r_key = _as_list(key)
     d_key = r_key if donor_key is None else _as_list(donor_key)
     targets = list(features) if targets is None else list(targets)
-    p = len(features) if p is None else p
-    value_cols = list(dict.fromkeys(list(features) + list(targets)))
-    # Every column gets a side-specific name (keys r_/d_, values rv_/dv_, tile ids), so a
-    # table cogrouped with itself never has two sides resolving to the same attribute.
-    rec = receivers.select(*[F.col(c).alias(f"r_{c}") for c in r_key],
-                           *[F.col(c).cast("double").alias(f"rv_{c}") for c in value_cols])
-    don = donors.select(*[F.col(c).alias(f"d_{c}") for c in d_key],
-                        *[F.col(c).cast("double").alias(f"dv_{c}") for c in value_cols])
-    n_r = rec.count() if n_receivers is None else n_receivers
-    if n_donors is None or bound_features is None:
-        stats = donor_stats(donors.select(*[F.col(c).cast("double").alias(c) for c in value_cols]),
-                            list(features), [])
-        n_d = stats.n_rows if n_donors is None else n_donors
-        bound_features = stats.widest(list(features)) if bound_features is None else bound_features
-    else:
-        n_d = n_donors
-    b_r = _block_count(n_r, tiles.receivers)
-    b_d = _block_count(n_d, tiles.donors)
-    n_tiles = b_r * b_d
-    # Each receiver goes to every tile of its receiver block, each donor to every tile of its
-    # donor block: tile = receiver_block * b_d + donor_block.
-    r_block = F.pmod(F.xxhash64(*[f"r_{c}" for c in r_key]), F.lit(b_r))
-    d_block = F.pmod(F.xxhash64(*[f"d_{c}" for c in d_key]), F.lit(b_d))
-    rec_t = rec.withColumn("r_tile", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(b_d - 1)), lambda db: r_block * F.lit(b_d) + db)))
-    don_t = don.withColumn("d_tile", F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(b_r - 1)), lambda rb: rb * F.lit(b_d) + d_block)))
-    rec_t = rec_t.repartition(n_tiles, "r_tile")
-    don_t = don_t.repartition(n_tiles, "d_tile")
-
-    r_types = {f.name: f.dataType for f in receivers.schema.fields}
-    d_types = {f.name: f.dataType for f in donors.schema.fields}
-    schema = T.StructType(
-        [T.StructField(f"r_{c}", r_types[c]) for c in r_key]
-        + [T.StructField("target_pos", T.IntegerType())]
-        + [T.StructField(f"d_{c}", d_types[c]) for c in d_key]
-        + [T.StructField("distance", T.DoubleType()), T.StructField("donor_value", T.DoubleType())]
-    )
-    key_dtypes = {f.name: _numpy_dtype(f.dataType) for f in schema.fields}
-    fn = _tile_function([f"r_{c}" for c in r_key], [f"d_{c}" for c in d_key], list(features),
-                        targets, k, float(p), key_dtypes, list(bound_features))
-    r_rename = {f"rv_{c}": c for c in value_cols}
-    d_rename = {f"dv_{c}": c for c in value_cols}
-
-    def tile(rec_pdf: pd.DataFrame, don_pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(rec_pdf.rename(columns=r_rename).drop(columns=["r_tile"], errors="ignore"),
-                  don_pdf.rename(columns=d_rename).drop(columns=["d_tile"], errors="ignore"))
-
-    per_tile = (
-        rec_t.groupBy("r_tile").cogroup(don_t.groupBy("d_tile")).applyInPandas(tile, schema)
-    )
-    per_tile = per_tile.withColumn(
-        "target", F.element_at(F.array(*[F.lit(t) for t in targets]), F.col("target_pos") + 1)
-    ).drop("target_pos")
-    r_names = [f"r_{c}" for c in r_key]
-    d_names = [f"d_{c}" for c in d_key]
-    order = [F.col("distance").asc()] + [F.col(c).asc() for c in d_names]
-    w = Window.partitionBy(*r_names, "target").orderBy(*order)
-    return (
-        per_tile.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= k)
-        .select(*r_names, "target", *d_names, F.col("rank").cast("int").alias("rank"),
-                "distance", "donor_value")
-    )
+    p = float(len(features) if p is None else p)
+    value_cols = list(dict.fromkeys([*features, *targets]))
+    if blocks is None:
+        present = receivers.agg(*[F.avg(F.col(c).isNotNull().cast("int")) for c in features]).first()
+        blocks = donor_blocks(donors, features, targets, tiles.donors,
+                              {c: share or 0.0 for c, share in zip(features, present)})
+
+    # Keys and values get names of their own side, so that a table can be compared with itself.
+    def side(rows: DataFrame, keys: list[str], s: str) -> DataFrame:
+        return rows.select(*[F.col(c).alias(f"{s}_{c}") for c in keys],
+                           *[nan_to_null(F.col(c).cast("double")).alias(f"{s}v_{c}")
+                             for c in value_cols])
+
+    r_names, d_names = [f"r_{c}" for c in r_key], [f"d_{c}" for c in d_key]
+    placed = cut_lineage(side(receivers, r_key, "r").withColumn(
+        "blocks", blocks.to_search(targets, k, p, most_blocks, "rv_")), "receivers")
+    rec, don, n_tiles = deal_tiles(
+        placed, side(donors, d_key, "d").withColumn("block", blocks.block("dv_")),
+        r_names, d_names, blocks, tiles)
+    partitions = min(max(n_tiles, 1), _MOST_PARTITIONS)
+    schema = T.StructType([*[T.StructField(c, placed.schema[c].dataType) for c in r_names],
+                           T.StructField("target_pos", T.IntegerType()),
+                           *[T.StructField(c, don.schema[c].dataType) for c in d_names],
+                           T.StructField("distance", T.DoubleType()),
+                           T.StructField("donor_value", T.DoubleType())])
+    search = _tile_search(r_names, d_names, list(features), targets, k, p, schema.names)
+    per_tile = (rec.repartition(partitions, "r_tile").groupBy("r_tile")
+                .cogroup(don.repartition(partitions, "d_tile").groupBy("d_tile"))
+                .applyInPandas(search, schema))
+    target = F.element_at(F.array(*[F.lit(t) for t in targets]), F.col("target_pos") + 1)
+    best_first = Window.partitionBy(*r_names, "target").orderBy("distance", *d_names)
+    return (per_tile.withColumn("target", target)
+            .withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+            .select(*r_names, "target", *d_names, "rank", "distance", "donor_value"))
+
+
+def recall(approximate: DataFrame, exact: DataFrame, key: str) -> float:
+    """Share of the exact nearest donors that an approximate search found."""
+    cols = [f"r_{key}", "target", f"d_{key}"]
+    found = exact.select(*cols).join(approximate.select(*cols), cols, "left_semi").count()
+    return found / max(exact.count(), 1)
 
 
 def _any_null(cols: list[str]) -> F.Column:
@@ -391,8 +214,7 @@ def _any_null(cols: list[str]) -> F.Column:
 def knn_impute(df: DataFrame, key: list[str] | str, features: list[str],
                targets: list[str] | None = None, k: int = 10, p: int | None = None,
                donors: DataFrame | None = None, donor_key: list[str] | str | None = None,
-               tiles: TileSizes = TileSizes(), checkpoint: bool = True,
-               stats: DonorStats | None = None) -> DataFrame:
+               tiles: TileSizes = TileSizes(), blocks: DonorBlocks | None = None) -> DataFrame:
     """Fill each null target cell with the mean of its ``k`` nearest donors' values.
 
     ``df`` holds the rows to fill: the ``key`` columns (unique, non-null), the
@@ -406,7 +228,7 @@ def knn_impute(df: DataFrame, key: list[str] | str, features: list[str],
     is an error when a row lacks it.
 
     A job that fills many batches from the same stored donors passes their
-    ``stats``, so that they are neither copied nor summed up again.
+    ``blocks``, so that they are neither copied nor divided again.
     """
     key_cols = _as_list(key)
     d_key = key_cols if donor_key is None else _as_list(donor_key)
@@ -415,39 +237,31 @@ def knn_impute(df: DataFrame, key: list[str] | str, features: list[str],
     other_cols = [c for c in df.columns if c not in key_cols and c not in value_cols]
     typed = df.select(*key_cols, *other_cols,
                       *[nan_to_null(F.col(c).cast("double")).alias(c) for c in value_cols])
-    if checkpoint:
-        typed = cut_lineage(typed)
-    if donors is None:
-        donor_rows = typed.select(*key_cols, *value_cols)
-    else:
-        donor_rows = donors.select(
-            *d_key, *[nan_to_null(F.col(c).cast("double")).alias(c) for c in value_cols])
-        if checkpoint and stats is None:
-            donor_rows = cut_lineage(donor_rows)
-
+    typed = cut_lineage(typed)
     needs = _any_null(targets)
     receivers = typed.filter(needs)
     complete = typed.filter(~needs)
-
-    # One pass for the donor count, the fallback means (a cell without any donor
-    # at a defined distance takes the donors' column mean) and the feature spreads.
-    if donors is None:
-        stats, extra = donor_stats(donor_rows, list(features), targets,
-                                   {"n_rec": F.count(F.when(needs, F.lit(1)))})
-        n_rec = int(extra["n_rec"])
-    else:
-        stats = stats or donor_stats(donor_rows, list(features), targets)
-        n_rec = receivers.count()
-    if n_rec == 0:
+    n_receivers, *present = receivers.agg(
+        F.count(F.lit(1)), *[F.count(c) for c in value_cols]).first()
+    if n_receivers == 0:
         return typed.select(*df.columns)
-    means = stats.means
-    empty = [t for t in targets if means[t] is None]
-    if empty and not receivers.filter(_any_null(empty)).isEmpty():
-        raise ValueError(f"no donor has a value for {', '.join(empty)}")
+    present = dict(zip(value_cols, present))
+
+    donor_rows = typed if donors is None else donors
+    donor_rows = donor_rows.select(
+        *d_key, *[nan_to_null(F.col(c).cast("double")).alias(c) for c in value_cols])
+    if blocks is None:
+        if donors is not None:
+            donor_rows = cut_lineage(donor_rows)
+        blocks = donor_blocks(donor_rows, features, targets, tiles.donors,
+                              {c: present[c] / n_receivers for c in features})
+    means = blocks.means
+    for target in targets:
+        if means[target] is None and present[target] < n_receivers:
+            raise ValueError(f"no donor has a value for {target}")
 
     chosen = nearest_donors(receivers, donor_rows, key_cols, features, targets, k=k, p=p,
-                            donor_key=d_key, tiles=tiles, n_receivers=n_rec,
-                            n_donors=stats.n_rows, bound_features=stats.widest(list(features)))
+                            donor_key=d_key, tiles=tiles, blocks=blocks)
     r_keys = [f"r_{c}" for c in key_cols]
     fills = chosen.groupBy(*r_keys).pivot("target", targets).agg(F.avg("donor_value"))
     fills = fills.select(*[F.col(f"r_{c}").alias(c) for c in key_cols],

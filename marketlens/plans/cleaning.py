@@ -32,6 +32,8 @@ from marketlens.sources.tables import (
 
 # Neighbours per filled cell.
 K_NEIGHBOURS = 10
+# Blocks of donors that the approximate search visits for each record.
+NEAREST_BLOCKS = 2
 
 CLEANED_COLUMNS = ["record_id", *IMPUTE_COLUMNS, *INDICATORS]
 
@@ -165,12 +167,13 @@ def cleaned_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_income_donors(spark: SparkSession, data_dir: str, target: str = "Income",
-                          k: int = K_NEIGHBOURS) -> DataFrame:
+                          k: int = K_NEIGHBOURS, most_blocks: int | None = None) -> DataFrame:
     """For each record missing the target, its k donors with rank and distance."""
     raw = tables.campaign_raw(spark, data_dir)
     prepared = cut_lineage(masked_numeric(raw, ["record_id"], Dictionaries.learn(raw)))
     receivers = prepared.filter(F.col(target).isNull())
-    chosen = nearest_donors(receivers, prepared, "record_id", IMPUTE_COLUMNS, [target], k=k)
+    chosen = nearest_donors(receivers, prepared, "record_id", IMPUTE_COLUMNS, [target], k=k,
+                            most_blocks=most_blocks)
     return chosen.select(
         F.col("r_record_id").alias("record_id"),
         F.col("d_record_id").alias("donor_record_id"),
@@ -178,20 +181,9 @@ def nearest_income_donors(spark: SparkSession, data_dir: str, target: str = "Inc
     )
 
 
-def approx_income_donors(spark: SparkSession, data_dir: str, target: str = "Income",
-                         k: int = K_NEIGHBOURS) -> DataFrame:
-    """Likely donors of each record missing the target, from shared random-projection buckets."""
-    from marketlens.operators.approx_knn import approx_nearest_donors
-
-    raw = tables.campaign_raw(spark, data_dir)
-    prepared = cut_lineage(masked_numeric(raw, ["record_id"], Dictionaries.learn(raw)))
-    receivers = prepared.filter(F.col(target).isNull())
-    chosen = approx_nearest_donors(receivers, prepared, "record_id", IMPUTE_COLUMNS, [target], k=k)
-    return chosen.select(
-        F.col("r_record_id").alias("record_id"),
-        F.col("d_record_id").alias("donor_record_id"),
-        "rank", "distance", "donor_value",
-    )
+def approx_income_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely donors of each record without an income, from the blocks of donors nearest to it."""
+    return nearest_income_donors(spark, data_dir, most_blocks=NEAREST_BLOCKS)
 
 
 def knn_impute_numeric(spark: SparkSession, data_dir: str, k: int = K_NEIGHBOURS) -> DataFrame:

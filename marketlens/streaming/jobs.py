@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.expressions import normalized_op
-from marketlens.operators.knn import donor_stats
+from marketlens.operators.donor_blocks import donor_blocks
+from marketlens.operators.knn import TileSizes
 from marketlens.operators.models import LinearModel
 from marketlens.plans.cleaning import Dictionaries
 from marketlens.plans.modelling import prospect_scores
@@ -221,7 +222,7 @@ def clean_updates_stream(changes: DataFrame, dictionaries: Dictionaries, cleaned
     changes that other batches wrote for the same days.
     """
     spark = changes.sparkSession
-    stats = donor_stats(cleaned, IMPUTE_COLUMNS, IMPUTE_COLUMNS)
+    blocks = donor_blocks(cleaned, IMPUTE_COLUMNS, IMPUTE_COLUMNS, TileSizes().donors)
     written = T.StructType([T.StructField("change_id", T.LongType()),
                             T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
 
@@ -230,7 +231,7 @@ def clean_updates_stream(changes: DataFrame, dictionaries: Dictionaries, cleaned
         new = (batch.withColumn("day", F.to_date("received_at"))
                .join(earlier.drop("batch"), ["change_id", "day"], "left_anti"))
         new = cut_lineage(new, "new_changes")
-        impute_changes(new, dictionaries, cleaned, stats=stats).write.mode("overwrite").parquet(
+        impute_changes(new, dictionaries, cleaned, blocks=blocks).write.mode("overwrite").parquet(
             paths.batch_folder("cleaned", batch_id))
         new.select("change_id", "day").distinct().write.mode("overwrite").partitionBy("day").parquet(
             paths.batch_folder("changes", batch_id))
