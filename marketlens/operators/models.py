@@ -64,6 +64,17 @@ class LinearModel:
         rows.append((len(self.features) + 1, "intercept", float(self.intercept)))
         return spark.createDataFrame(rows, "position int, term string, coefficient double")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the coefficients and the label's name, in place of an earlier model."""
+        table = self.coefficient_table(spark).withColumn("label", F.lit(self.label))
+        table.write.mode("overwrite").parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
+        *terms, last = spark.read.parquet(path).orderBy("position").collect()
+        return cls([t.term for t in terms], last.label, [t.coefficient for t in terms],
+                   last.coefficient)
+
     def formula(self, spark: SparkSession) -> DataFrame:
         """One row: ``'<label> = c1*f1 + ... + cp*fp + b'``, numbers to two decimals, halves to even."""
         terms = self.coefficient_table(spark)

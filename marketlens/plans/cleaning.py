@@ -57,10 +57,11 @@ def index_labels(df: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     return apply_dictionary(df, dictionaries.table, INDEX_NAMES)
 
 
-def masked_numeric(df: DataFrame, key: list[str], dictionaries: Dictionaries) -> DataFrame:
+def masked_numeric(df: DataFrame, key: list[str], dictionaries: Dictionaries,
+                   ranges: dict[str, tuple[float, float]] = IMPLAUSIBLE_RANGES) -> DataFrame:
     """Key, then the 16 imputation columns as doubles after indexing and masking."""
     indexed = index_labels(df, dictionaries)
-    masked = mask_ranges(indexed, IMPLAUSIBLE_RANGES)
+    masked = mask_ranges(indexed, ranges)
     return masked.select(*key, *[nan_to_null(F.col(c).cast("double")).alias(c)
                                 for c in IMPUTE_COLUMNS])
 
