@@ -48,6 +48,13 @@ def fold_label(c: Column) -> Column:
     return F.lower(F.trim(c, F.lit(FOLD_WHITESPACE)))
 
 
+def written_date(c: Column) -> Column:
+    """The date that a text states as dd-MM-yyyy, dd/MM/yyyy or yyyy-MM-dd; null for any other text."""
+    text = F.trim(c, F.lit(FOLD_WHITESPACE))
+    iso = F.regexp_replace(text, r"^([0-9]{2})([-/])([0-9]{2})\2([0-9]{4})\z", "$4-$3-$1")
+    return F.when(iso.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), iso.try_cast("date"))
+
+
 def normalized_op(c: Column) -> Column:
     """Change-feed operation trimmed of spaces and lower-cased."""
     return F.lower(F.trim(c))

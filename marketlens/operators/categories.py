@@ -3,17 +3,18 @@
 A label's index is its zero-based rank by row count descending, ties by label
 ascending in code-point order; labels compare exactly as stored. One aggregation
 counts the labels of all columns at once (partial aggregation map-side, so a hot
-label never reaches a reducer as raw rows), and the dictionary is a small
-DataFrame that is joined back: broadcast when its size is checked and bounded,
-otherwise a shuffle join in which adaptive execution splits hot labels.
+label never reaches a reducer as raw rows), and the dictionary is a DataFrame that
+is joined back. Spark broadcasts it where it is small; otherwise adaptive execution
+splits hot labels of the shuffle join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import fold_label
+from marketlens.operators.running_totals import running_totals
 from marketlens.session import cut_lineage
 
 
@@ -41,9 +42,7 @@ def build_dictionary(df: DataFrame, columns: list[str], skip_nulls: bool = False
     counts = label_counts(df, columns)
     if skip_nulls:
         counts = counts.filter(F.col("label").isNotNull())
-    w = Window.partitionBy("column_name").orderBy(F.col("n_rows").desc(), F.col("label").asc())
-    dictionary = counts.withColumn("label_index", (F.row_number().over(w) - 1).cast("int"))
-    dictionary = cut_lineage(dictionary, "dictionary")
+    dictionary = cut_lineage(_ranked(counts), "dictionary")
     nulls = dictionary.filter(F.col("label").isNull()).select("column_name").collect()
     if nulls:
         names = sorted(r["column_name"] for r in nulls)
@@ -51,6 +50,40 @@ def build_dictionary(df: DataFrame, columns: list[str], skip_nulls: bool = False
     return dictionary
 
 
+def _ranked(counts: DataFrame) -> DataFrame:
+    """The label counts with ``label_index``."""
+    placed = running_totals(counts.withColumn("one", F.lit(1)), "column_name",
+                            [F.desc("n_rows"), F.asc("label")], {"place": "one"})
+    return placed.select("column_name", "label", "n_rows",
+                         (F.col("place") - 1).cast("int").alias("label_index"))
+
+
+def standard_labels(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(column_name, label, standard)`` for labels that a more frequent spelling replaces.
+
+    Labels with the same folded form are variants; the one on the most rows stands
+    for all, of several the smallest.
+    """
+    counts = label_counts(df, columns).where("label is not null").withColumn(
+        "folded", fold_label(F.col("label")))
+    best = counts.groupBy("column_name", "folded").agg(
+        F.min(F.struct((-F.col("n_rows")).alias("rank"), "label"))["label"].alias("standard"))
+    return (counts.join(best, ["column_name", "folded"]).where("label != standard")
+            .select("column_name", "label", "standard"))
+
+
+def unite_label_variants(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with each variant spelling in ``columns`` replaced by its standard label."""
+    standard = cut_lineage(standard_labels(df, columns), "standard_labels")
+    out = df
+    for column in columns:
+        own = standard.where(F.col("column_name") == column).select(
+            F.col("label").alias(column), F.col("standard").alias("__standard"))
+        out = (out.join(own, column, "left")
+               .withColumn(column, F.coalesce("__standard", column)).drop("__standard"))
+    return out.select(*df.columns)
+
+
 def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
     """Number of labels per column of a dictionary (a few rows to the driver)."""
     rows = dictionary.groupBy("column_name").count().collect()

@@ -88,10 +88,11 @@ class LinearModel:
         )
 
 
-def fit_linear(train: DataFrame, features: list[str], label: str) -> LinearModel:
-    """Ordinary least squares with an intercept and no regularisation."""
+def fit_linear(train: DataFrame, features: list[str], label: str,
+               penalty: float = 0.0) -> LinearModel:
+    """Least squares with an intercept; ``penalty`` shrinks the coefficients of scaled features."""
     assembled = assemble_features(train.select(*features, label), features, "__features")
-    model = LinearRegression(featuresCol="__features", labelCol=label, regParam=0.0,
+    model = LinearRegression(featuresCol="__features", labelCol=label, regParam=penalty,
                              elasticNetParam=0.0, fitIntercept=True, solver="normal").fit(assembled)
     return LinearModel(list(features), label, [float(c) for c in model.coefficients],
                        float(model.intercept))

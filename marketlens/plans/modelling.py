@@ -177,8 +177,11 @@ def predict_forest_education(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_education_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Education index treated as a class: forest classifier on split (0.8, 50)."""
-    cleaned = cleaned_campaign(spark, data_dir)
-    split = SECOND_LINEAR_SPLIT
+    return classified_education(cleaned_campaign(spark, data_dir))
+
+
+def classified_education(cleaned: DataFrame, split=SECOND_LINEAR_SPLIT) -> DataFrame:
+    """The class that the forest gives to each held-out record."""
     model = fit_forest_classifier(_train(cleaned, split), MODEL_FEATURES, MODEL_LABEL,
                                   seed=split[1])
     test = _test(cleaned, split).select("record_id", *MODEL_FEATURES, MODEL_LABEL)

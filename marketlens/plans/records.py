@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import in_closed_range
-from marketlens.operators.categories import cardinality_estimate, label_variants
+from marketlens.functions.expressions import in_closed_range, written_date
+from marketlens.operators.categories import (
+    cardinality_estimate,
+    label_variants,
+    unite_label_variants,
+)
 from marketlens.operators.profile import preview
 from marketlens.sources import tables
 from marketlens.sources.tables import ATTRIBUTES, IMPLAUSIBLE_RANGES, LABEL_COLUMNS
@@ -73,6 +77,13 @@ def label_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_variants(raw, LABEL_COLUMNS)
 
 
+def standardize_customer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export with one spelling for each education and marital status, and real enrolment dates."""
+    raw = tables.campaign_raw(spark, data_dir)
+    united = unite_label_variants(raw, ["Education", "Marital_Status"])
+    return united.withColumn("Dt_Customer", written_date(F.col("Dt_Customer")))
+
+
 def category_cardinality_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct labels per label column, from mergeable sketches."""
     raw = tables.campaign_raw(spark, data_dir).select(*LABEL_COLUMNS)
