@@ -202,14 +202,14 @@ def remove_repeated(docs: DataFrame, min_bytes: int = 200, text: str = "text",
     empty. Columns named kept or removed are replaced, others stay as they are.
     Repeated rows repeat each other's text. An empty table gives an empty result.
 
-    ``docs`` is read several times, and rows are known by their order. Say
-    ``from_files`` if it comes straight from files, which keep the order; other
-    tables are written to the shared folder first.
+    ``docs`` is read several times, and rows are known by their places in the files.
+    Say ``from_files`` if it comes straight from Parquet files; other tables are
+    written to the shared folder first.
     """
     if min_bytes < 2 * FIRST:
         raise ValueError(f"min_bytes must be at least {2 * FIRST}")
     docs = docs if from_files else cut_lineage(docs, "documents")
-    marked = docs.withColumn("__row", F.monotonically_increasing_id())
+    marked = tables.with_row_numbers(docs, "__row")
     texts = marked.select(F.col("__row").alias("row"), F.coalesce(text, F.lit("")).alias("text"))
     found = (texts.mapInArrow(_find_runs(min_bytes), "slot long, content long, state byte, "
                                                      "row long, start int, stop int")

@@ -63,6 +63,24 @@ def test_repeated_passages(docs, texts):
     assert remove_repeated(docs.limit(0)).isEmpty()
 
 
+def test_passages_are_cut_where_they_were_found_when_files_are_split_anew(spark, tmp_path):
+    rng = random.Random(5)
+    passage = "".join(rng.choices("abcdefgh ", k=300))
+    own = ["".join(rng.choices("ijklmnop ", k=20 * i)) + chr(ord("A") + i // 3) for i in range(60)]
+    rows = [(i, text + passage * (i % 3 == 0)) for i, text in enumerate(own)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(12).write.parquet(str(tmp_path / "docs"))
+    cost = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(cost)
+    try:
+        spark.conf.set(cost, "1")
+        left = remove_repeated(spark.read.parquet(str(tmp_path / "docs")), from_files=True)
+        spark.conf.set(cost, "1g")
+        kept = {r.doc_id: r.kept.decode() for r in left.collect()}
+    finally:
+        spark.conf.set(cost, before)
+    assert kept == dict(enumerate(own))
+
+
 def test_near_copies(docs, texts):
     prints = []
     for text in texts:
