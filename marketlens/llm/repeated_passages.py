@@ -122,14 +122,38 @@ def _equal_neighbours(slot: np.ndarray, content: np.ndarray, state: np.ndarray):
     return repeated, new, new_slot
 
 
-def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for slot, content, state, row, start, stop in whole_groups(batches, 1):
+def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+    """The sorted rows, which of them have an equal one, and which stand for open contents.
+
+    The columns are slot, content, state and others. A bucket with several contents
+    leaves each of them open, and one row stands for it. Rows are judged as they come:
+    only the last one is held back, until it is known whether the next one equals it.
+    """
+    last, divided = None, False  # whether the last row's bucket has shown a second content
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [column.to_numpy() for column in batch.columns]
+        if last:
+            columns = [np.concatenate(pair) for pair in zip(last, columns, strict=True)]
+        slot, content, state, *rest = columns
         repeated, new, new_slot = _equal_neighbours(slot, content, state)
-        contents = np.add.reduceat(new.astype(np.int64), np.flatnonzero(new_slot))
-        several = np.repeat(contents > 1, np.diff(np.flatnonzero(np.append(new_slot, True))))
-        is_open = several & (new | ~repeated)  # of equal runs, one stands for all
+        bucket, is_open = np.cumsum(new_slot), new & ~new_slot
+        # The first content of a bucket becomes open with the second one.
+        second = np.flatnonzero(is_open)[np.diff(bucket[is_open], prepend=int(divided)) != 0]
+        divided = bool(is_open[bucket == bucket[-1]].any()) or divided and bucket[-1] == 1
+        is_open[second - 1] = True
+        last = [column[-1:] for column in (slot, content, np.where(repeated, EQUAL, ALONE).astype(np.int8), *rest)]
+        repeated[-1] = False
+        yield rest, repeated, is_open
+    if last:
+        yield last[3:], last[2] != ALONE, np.array([False])
+
+
+def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rest, repeated, is_open in _judged(batches):
         kind = np.repeat(np.array([REPEATED, OPEN], np.int8), [repeated.sum(), is_open.sum()])
-        columns = [np.concatenate([c[repeated], c[is_open]]) for c in (row, start, stop)]
+        columns = [np.concatenate([c[repeated], c[is_open]]) for c in rest]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in (kind, *columns)],
                                          ["kind", "row", "start", "stop"])
 

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.components import connected_components
 from marketlens.llm.exact_copies import mark_copies
 from marketlens.llm.fingerprints import fingerprint, likeness, with_fingerprints
-from marketlens.llm.repeated_passages import remove_repeated
+from marketlens.llm.repeated_passages import ALONE, OPEN, REPEATED, _judge_runs, remove_repeated
 from marketlens.llm.simhash import near_duplicates, near_links
 
 
@@ -81,6 +83,30 @@ def test_passages_are_cut_where_they_were_found_when_files_are_split_anew(spark,
     assert kept == dict(enumerate(own))
 
 
+def test_runs_of_one_bucket_are_judged_as_they_come():
+    rng, read = random.Random(6), 0
+    rows = sorted([(1, rng.randrange(600)) for _ in range(900)] + [(b, rng.randrange(2)) for b in range(2, 300) for _ in "abc"]
+                  + [(300, 0)])
+    table = pa.table({"slot": [r[0] for r in rows], "content": [r[1] for r in rows],
+                      "state": np.full(len(rows), ALONE, np.int8),
+                      **{name: np.arange(len(rows)) for name in ("row", "start", "stop")}})
+
+    def batches():
+        nonlocal read
+        for batch in table.to_batches(max_chunksize=7):
+            read += 1
+            yield batch
+
+    found = {REPEATED: [], OPEN: []}
+    for n, judged in enumerate(_judge_runs(batches())):
+        assert read <= n + 1
+        for kind, row in zip(judged["kind"].to_pylist(), judged["row"].to_pylist(), strict=True):
+            found[kind].append(rows[row] if kind == OPEN else row)
+    sizes, contents = Counter(rows), Counter(bucket for bucket, _ in set(rows))
+    assert sorted(found[REPEATED]) == [i for i, r in enumerate(rows) if sizes[r] > 1]
+    assert sorted(found[OPEN]) == sorted(r for r in set(rows) if contents[r[0]] > 1)
+
+
 def test_near_copies(docs, texts):
     prints = []
     for text in texts:
