@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, folder of the source tables) and returns the rows
-that go on; all but the last return the columns of documents. Rows that share a
-doc_id stay or go together, and rows without one are never dropped. ``docs`` is a
-table read from files.
+that go on; all but the last return the columns of documents. Each row is judged by
+itself, whether its doc_id is null, repeated or neither. ``docs`` is a table read
+straight from Parquet files.
 """
 
 from __future__ import annotations
@@ -17,27 +17,41 @@ from marketlens.llm.packing import pack
 from marketlens.llm.pretokens import vocabulary_file
 from marketlens.llm.repeated_passages import remove_repeated
 from marketlens.llm.simhash import near_duplicates
-from marketlens.llm.toxicity import toxicity_of
+from marketlens.llm.toxicity import judged_texts, score_toxicity
 from marketlens.session import fresh_workspace
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a unique row number, and a unique key that sorts them by doc_id, nulls last."""
+    rows = tables.with_row_numbers(docs, "__row")
+    return rows.withColumn("__key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id",
+                                             F.col("__row").alias("row")))
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents but for the rows whose numbers are in ``dropped``."""
+    return keyed.join(dropped, "__row", "left_anti").drop("__row", "__key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the toxicity classifier does not reject."""
-    return _without(docs, toxicity_of(docs, tables.labels(spark, folder)).where("predicted = 1"))
+    keyed = _keyed(docs)
+    scores = score_toxicity(keyed, judged_texts(docs, tables.labels(spark, folder)), key="__row")
+    return _without(keyed, scores.where("predicted = 1").select("__row"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts, white space aside."""
-    return _without(docs, mark_copies(docs).where("not kept"))
+    keyed = _keyed(docs)
+    copies = mark_copies(keyed, key="__key").where("not kept")
+    return _without(keyed, copies.select(F.col("__key.row").alias("__row")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of nearly equal wording."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    keyed = _keyed(docs)
+    copies = near_duplicates(keyed, key="__key").where("__key.row != component_id.row")
+    return _without(keyed, copies.select(F.col("__key.row").alias("__row")))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -169,13 +169,14 @@ def held_out(key: str = "doc_id"):
     return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
 
 
-def toxicity_of(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, held_out, score and predicted for ``docs``, learned from labels not held out."""
+def judged_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """text and toxic of the documents with judgements that are not held out."""
     judged = docs.join(labels.where(~held_out()).select("doc_id", "toxic"), "doc_id")
-    return score_toxicity(docs, judged.select("text", "toxic")).select(
-        "doc_id", held_out().alias("held_out"), "score", "predicted")
+    return judged.select("text", "toxic")
 
 
 def document_toxicity(spark, folder: str) -> DataFrame:
     """Toxicity scores of all documents; a quarter of the labels is held out to measure them."""
-    return toxicity_of(tables.documents(spark, folder), tables.labels(spark, folder))
+    docs = tables.documents(spark, folder)
+    return score_toxicity(docs, judged_texts(docs, tables.labels(spark, folder))).select(
+        "doc_id", held_out().alias("held_out"), "score", "predicted")

@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import random
+from collections import Counter
 
 import corpus_pipeline
 from marketlens.llm import tables
@@ -55,3 +57,23 @@ def test_pipeline_on_documents_with_gaps(spark, sf01, tmp_path):
         assert kept.where("doc_id is null").count() == 1, name
         assert 0.7 * docs.count() < kept.count() <= docs.count(), name
     assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() > 100
+
+
+def test_pipeline_judges_rows_without_or_with_repeated_ids(spark, sf01, tmp_path):
+    # Made-up texts; the insults stand for a toxic one.
+    rng = random.Random(7)
+    wording = lambda: " ".join("".join(rng.choices("bcdfglmnrt", k=6)) for _ in range(150))
+    same, no_id, clean, near = (wording() for _ in range(4))
+    toxic = "You pathetic idiot, you stupid moron, worthless disgusting scum, trash, loser, clown. " + wording()
+    rows = [(-1, same), (-1, same), (-1, same), (None, no_id), (None, no_id), (-2, clean), (-2, toxic),
+            (None, toxic + " indeed"), (None, near), (None, near.upper())]
+    folder = sf01.replace("sf0.01", "sf0.001")
+    docs = tables.documents(spark, folder)
+    added = spark.createDataFrame([(i, t, "en", "made up", len(t)) for i, t in rows], docs.schema)
+    docs.unionByName(added).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, folder).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+    left = Counter(r.text.lower() for r in docs.where("source = 'made up'").collect())
+    assert left == Counter([same, no_id, clean, near])
