@@ -24,6 +24,16 @@ def pages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/pages.parquet")
 
 
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per vector: vec_id, embedding, label."""
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
+def conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per turn of a conversation: conv_id, turn, role, text."""
+    return spark.read.parquet(f"{folder}/conversations.parquet")
+
+
 def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
     """A table that comes straight from Parquet files, with a unique number for each row.
 
