@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
 from marketlens.llm.pretokens import SPLIT_PATTERN, byte_symbols
 
+#: White space in a row that `tiktoken` cannot split any more, with some distance.
+_TOO_LONG = 500_000
+
 
 @lru_cache(maxsize=2)
 def encoder(content: bytes) -> Callable[[str], array]:
@@ -16,9 +20,11 @@ def encoder(content: bytes) -> Callable[[str], array]:
 
     The ids are those of the `tokenizers` library: added tokens found inside a
     text get their own id, none are put around it. `tiktoken` computes them, which
-    takes a fifth of the time and gives the same ids where merges are ranked by id.
+    takes a fifth of the time and gives the same ids where merges are ranked by id. Texts
+    with very long white space, at which it fails, go to `tokenizers` itself.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     file = json.loads(content)
     ids = file["model"]["vocab"]
@@ -34,7 +40,13 @@ def encoder(content: bytes) -> Callable[[str], array]:
                          for token, i in ids.items() if token not in added},
     )
 
+    @lru_cache(maxsize=1)
+    def patient() -> Tokenizer:
+        return Tokenizer.from_str(content.decode())
+
     def encode(text: str) -> array:
+        if len(text) >= _TOO_LONG and max(map(len, re.findall(r"\s+", text)), default=0) >= _TOO_LONG:
+            return array("I", patient().encode(text, add_special_tokens=False).ids)
         if any(token in text for token in added):
             return array("I", encoding.encode(text, allowed_special="all"))
         return array("I", encoding.encode_ordinary(text))

@@ -24,7 +24,8 @@ def texts():
     odd = "ab  \n\t'sté1_²½.,日한😀\x1c\x85\xa0ࢎ"
     some = ["".join(rng.choices(odd, k=rng.randrange(80))) for _ in range(300)]
     word = "".join(rng.choices("abcdefgh", k=6000))
-    return ["", None, "a" * 3000, word, "x<|endoftext|> y<|endoftext|>", "same", "same", *some]
+    wide = [" " * 3_000_000 + "x", "x<|endoftext|>" + "\n" * 1_500_000 + " y"]
+    return [*wide, "", None, "a" * 3000, word, "aab" * 700 + "b" * 501, "x<|endoftext|> y<|endoftext|>", "same", "same", *some]
 
 
 @pytest.fixture(scope="module")
@@ -49,11 +50,15 @@ def test_counts_equal_the_library(docs, texts, expected):
 def test_codec_equals_the_library_and_loses_nothing(docs, texts):
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, read_bytes(RANKS).splitlines())}
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    patient = Tokenizer.from_file(JSON)  # for white space that is too long for the library
+    patient.encode_special_tokens = True
     whole = {r.doc_id: r for r in byte_bpe.encode_texts(docs, RANKS).collect()}
     digests = {r.doc_id: r for r in byte_bpe.encoding_digests(docs, RANKS).collect()}
     for i, text in enumerate(texts):
         assert whole[i].decoded == (text or "").encode()
-        assert list(array("I", bytes(whole[i].ids))) == library.encode_ordinary(text or "")
+        ids = (library.encode_ordinary(text or "") if len(text or "") < 500_000
+               else patient.encode(text, add_special_tokens=False).ids)
+        assert list(array("I", bytes(whole[i].ids))) == ids
         assert digests[i].ids_sha256 == hashlib.sha256(whole[i].ids).hexdigest()
 
 
@@ -96,3 +101,13 @@ def test_empty_tables(docs):
     assert token_counts.count_tokens(none, JSON).isEmpty()
     assert byte_bpe.encode_texts(none, RANKS).isEmpty()
     assert packing.pack(none, JSON).isEmpty()
+
+
+def test_full_and_nearly_empty_buckets_merge_alike(monkeypatch, texts):
+    codec = byte_bpe.RankedBpe(read_bytes(RANKS))
+    pieces = [t for t in texts if t and len(t) < 10_000]
+    found = []
+    for full in (1, 32, 1 << 60):
+        monkeypatch.setattr(byte_bpe, "_FULL", full)
+        found.append(codec.encode_pieces(pieces))
+    assert found[0] == found[1] == found[2]
