@@ -1,182 +1,183 @@
 """Toxicity scores by weak supervision.
 
-Voters are parts of a lexicon: words, and beginnings of words, that judged texts
-tie to toxicity. A generative label model estimates from the votes on all texts how
-accurate each voter is and how far voters repeat each other. Its posterior labels
-train a linear classifier on the lexicon entries, which gives the scores.
+Voters are words, beginnings of words and patterns that judged texts tie to toxicity. A
+generative label model estimates from the votes on all texts how accurate each voter is
+and how far voters repeat each other. Its posterior labels train a linear classifier on
+the same features, which gives the scores.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm import tables
+from marketlens.llm.label_model import KnownCases, fit_label_model
 from marketlens.session import cut_lineage
 
-#: Insults that are always in the lexicon.
+#: Insults that are always voters.
 INSULTS = ("idiot", "moron", "stupid", "pathetic", "disgusting", "worthless", "loser", "scum",
            "trash", "clown")
-#: Lengths of the word beginnings that may become entries; they are written with a star.
+#: Lengths of the word beginnings that may become voters; they are written with a star.
 BEGINNINGS = (4, 5, 6)
-#: Judged texts that the lexicon is learned from: of more, a random sample of about this size.
+#: Patterns that may become voters.
+PATTERNS = {name: re.compile(pattern) for name, pattern in {
+    "<insulted reader>": rf"\b[Yy]ou(?:'re| are)?(?: \w+){{0,2}} (?:{'|'.join(INSULTS)})",
+    "<threat>": r"\b(?:[Kk]ill|[Hh]urt|[Hh]ang) you(?:rself)?\b",
+    "<order to leave>": r"\b(?:[Ss]hut up|[Gg]et lost|[Gg]o to hell|[Dd]rop dead)\b",
+    "<masked word>": r"\b[A-Za-z]+\*+[A-Za-z]+\b",
+    "<shouting>": r"\b[A-Z]{4,} [A-Z]{2,} [A-Z]{2,}[ !]+!",
+}.items()}
+#: Judged texts that voters are chosen by: of more, a random sample of about this size.
 MAX_JUDGED = 20_000
-#: Entries, and voters among which they are dealt; votes have at most 2 ** VOTERS patterns.
-MAX_ENTRIES, VOTERS = 256, 10
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def entries_in(text: str) -> set[str]:
-    """All words of a text, and the beginnings of the longer ones."""
+def features_of(text: str) -> set[str]:
+    """All words of a text, the beginnings of the longer ones, and the patterns that it contains."""
     words = set(_WORD.findall(text.lower()))
-    return words.union(f"{w[:n]}*" for n in BEGINNINGS for w in words if len(w) > n)
+    found = {name for name, pattern in PATTERNS.items() if pattern.search(text)}
+    return found | words.union(f"{w[:n]}*" for n in BEGINNINGS for w in words if len(w) > n)
 
 
-def learn_lexicon(judged: DataFrame, min_texts: int = 3) -> list[str]:
-    """Entries that at least nine in ten times stand in toxic texts, the most frequent first.
+def choose_voters(judged: DataFrame) -> tuple[list[str], KnownCases | None]:
+    """Features that stand in toxic texts at least nine in ten times, and the fixed insults.
 
-    ``judged`` has text and toxic (0 or 1); null judgements are left out. An entry
-    counts once for each text.
+    ``judged`` has text and toxic (0 or 1); null judgements are left out. A feature
+    counts once for each text. The more features there are, the more texts each one needs: by
+    Chernoff's bound, less than one of all features would be chosen by chance. Of a word and its
+    beginnings, only the best one is chosen, as they would always vote together. Returns the
+    voters, and what the judged texts tell of them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Counter()
         for batch in batches:
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found.update((entry, toxic) for entry in entries_in(text))
+                found.update((feature, toxic) for feature in features_of(text))
         if found:
             keys = list(found)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in keys]), pa.array([k[1] for k in keys], pa.int32()),
-                 pa.array([found[k] for k in keys], pa.int64())], ["entry", "toxic", "n"])
-
-    known = judged.where("toxic is not null")
-    share = min(1.0, MAX_JUDGED / max(1, known.count()))
-    rows = known.select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
-    rows = rows.sample(share, seed=1) if share < 1 else rows
-    counts = rows.mapInArrow(count, "entry string, toxic int, n long").groupBy("entry").agg(
-        F.sum(F.col("n") * F.col("toxic")).alias("bad"),
-        F.sum(F.col("n") * (1 - F.col("toxic"))).alias("good"))
-    best = (counts.where((F.col("bad") >= min_texts) & (F.col("bad") >= 9 * F.col("good")))
-            .orderBy(F.desc("bad"), "entry").limit(MAX_ENTRIES - len(INSULTS)).collect())
-    return list(dict.fromkeys([*INSULTS, *(r["entry"] for r in best)]))
-
-
-def find_entries(docs: DataFrame, lexicon: list[str], key: str, text: str) -> DataFrame:
-    """``key`` and the sorted positions in the lexicon of the entries in each text."""
-    at = {entry: i for i, entry in enumerate(lexicon)}
+                 pa.array([found[k] for k in keys], pa.int64())], ["feature", "toxic", "n"])
+
+    rows = judged.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"),
+                                                    F.col("toxic").cast("int"))
+    n_texts, n_toxic = rows.agg(F.count("*"), F.sum("toxic")).first()
+    if not n_toxic or n_toxic == n_texts:
+        return list(INSULTS), None
+    share = n_toxic / n_texts
+    counts = cut_lineage(rows.mapInArrow(count, "feature string, toxic int, n long").groupBy("feature").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") * F.col("toxic")).alias("bad")), "features")
+    own = F.col("bad") / F.col("n")
+    surprise = F.col("n") * (own * F.log(own / share) + F.when(own < 1, (1 - own) * F.log(
+        (1 - own) / (1 - share))).otherwise(0))
+    best = counts.where(F.col("feature").isin(*INSULTS) | (F.col("bad") >= 0.9 * F.col("n"))
+                        & (surprise > math.log(counts.count()))).collect()
+    best.sort(key=lambda r: (r["bad"] / r["n"], r["bad"], len(r["feature"].rstrip("*")), r["feature"]), reverse=True)
+    heard = {r["feature"]: (r["bad"], r["n"] - r["bad"]) for r in best} | {
+        insult: (0, 0) for insult in INSULTS if insult not in {r["feature"] for r in best}}
+    voters: list[str] = []
+    for feature in heard:
+        stem = feature.rstrip("*")
+        if not any(stem.startswith(v.rstrip("*")) or v.startswith(stem) for v in voters):
+            voters.append(feature)
+    calls = np.array([heard[v] for v in voters], float).T
+    return voters, KnownCases(n_toxic, n_texts - n_toxic, *calls)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A linear classifier: what each feature adds to the log odds of toxicity."""
+
+    weights: dict[str, float]
+    intercept: float
+
+    def present(self, text: str) -> list[str]:
+        """The features of a text that the model knows."""
+        known = self.weights.keys()
+        words = set(_WORD.findall(text.lower()))
+        found = [name for name, pattern in PATTERNS.items() if name in known and pattern.search(text)]
+        found += words & known
+        for n in BEGINNINGS:
+            found += {w[:n] + "*" for w in words if len(w) > n} & known
+        return found
+
+    def score(self, text: str) -> Column:
+        """The probability from 0 to 1 that the text in a column is toxic; null counts as empty."""
+
+        @F.pandas_udf("double")
+        def scored(texts: pd.Series) -> pd.Series:
+            odds = (self.intercept + math.fsum(map(self.weights.__getitem__, self.present(t))) for t in texts)
+            return pd.Series([1 / (1 + math.exp(-max(-30.0, min(30.0, x)))) for x in odds], dtype=float)
+
+        return scored(F.coalesce(text, F.lit("")))
+
+
+def fit_toxicity(docs: DataFrame, judged: DataFrame, text: str = "text") -> ToxicityModel:
+    """Learn from the votes on all texts of ``docs``; ``judged`` (text, toxic) only chooses the voters.
+
+    Without any judgements, the fixed insults alone are voters. An empty table gives a model
+    that takes every text for clean.
+    """
+    voters, known_cases = choose_voters(judged)
+    number = {name: i for i, name in enumerate(voters)}
+    known = ToxicityModel(dict.fromkeys(voters, 0.0), 0.0)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for whole in batch.column(1).to_pylist():
-                words = set(_WORD.findall(whole.lower()))
-                hits = {at[w] for w in words & at.keys()}
-                for n in BEGINNINGS:
-                    starts = {w[:n] + "*" for w in words if len(w) > n}
-                    hits.update(at[s] for s in starts & at.keys())
-                found.append(sorted(hits))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["key", "entries"])
-
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    key_type = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(find, f"key {key_type}, entries array<int>")
-
-
-def label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """The probability that a text is toxic for each pattern of votes (rows of 0 and 1).
-
-    Expectation-maximisation finds the share of toxic texts and how often each
-    voter speaks up in either class. Voters that agree more than the classes explain
-    count for less: each one's evidence is divided by one plus its correlations.
-    """
-    weight = counts / counts.sum()
-    posterior = np.clip(votes.sum(axis=1) / 2, 0.01, 0.99)
-    evidence_share = np.ones(votes.shape[1])
-    for _ in range(rounds):
-        toxic, clean = weight * posterior, weight * (1 - posterior)
-        prior = np.clip(toxic.sum(), 1e-4, 1 - 1e-4)
-        rate1 = np.clip((toxic @ votes + 1e-6) / (toxic.sum() + 2e-6), 1e-5, 1 - 1e-5)
-        rate0 = np.clip((clean @ votes + 1e-6) / (clean.sum() + 2e-6), 1e-5, 1 - 1e-5)
-        rate0 = np.minimum(rate0, rate1)  # a vote never speaks for a clean text
-        rest = votes - np.where(posterior[:, None] > 0.5, rate1, rate0)
-        spread = np.sqrt(weight @ rest ** 2) + 1e-9
-        correlation = np.clip((rest * weight[:, None]).T @ rest / np.outer(spread, spread), 0, 1)
-        evidence_share = 1 / (1 + correlation.sum(axis=1) - np.diag(correlation))
-        evidence = votes * np.log(rate1 / rate0) + (1 - votes) * np.log((1 - rate1) / (1 - rate0))
-        odds = np.log(prior / (1 - prior)) + evidence @ evidence_share
-        posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    return posterior
-
-
-def score_toxicity(docs: DataFrame, judged: DataFrame, threshold: float = 0.3,
-                   key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, score (0 to 1) and predicted (1 from ``threshold`` on) for each row.
-
-    ``judged`` (text, toxic) is all that the judgements are taken from; about
-    MAX_JUDGED of its rows are used. Without any, the fixed insults alone are the
-    lexicon. Null and empty texts get the score of a text without entries. Repeated
-    rows and keys, null keys and other columns change nothing but the shares that
-    the label model sees. An empty table gives an empty result.
-    """
-    lexicon = learn_lexicon(judged)
-    found = cut_lineage(find_entries(docs, lexicon, key, text), "entries")
-    voters = [[i for i, entry in enumerate(lexicon) if crc32(entry.encode()) % VOTERS == v]
-              for v in range(VOTERS)]
-    spoken = F.array(*(F.arrays_overlap("entries", F.array(*map(F.lit, own)).cast("array<int>"))
-                       .cast("int") for own in voters))
-    sets = cut_lineage(found.groupBy("entries").agg(F.count("*").alias("n"))
-                       .withColumn("votes", spoken), "votes")
-    patterns = sets.groupBy("votes").agg(F.sum("n").alias("n")).collect()
-    if not patterns:
-        return found.select(F.col("key").alias(key), F.lit(0.0).alias("score"),
-                            F.lit(0).alias("predicted"))
-    posterior = label_model(np.array([p["votes"] for p in patterns], float),
-                            np.array([p["n"] for p in patterns], float))
-
-    labelled = docs.sparkSession.createDataFrame(
-        [(p["votes"], float(q)) for p, q in zip(patterns, posterior, strict=True)],
-        "votes array<int>, posterior double")
-    features = F.transform(F.sequence(F.lit(0), F.lit(len(lexicon) - 1)),
-                           lambda i: F.array_contains("entries", i).cast("double"))
-    both = (sets.join(F.broadcast(labelled), "votes")
+            votes = [sorted(number[f] for f in known.present(t)) for t in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(votes, pa.list_(pa.int32()))], ["votes"])
+
+    texts = docs.select(F.coalesce(text, F.lit("")).alias("text"))
+    # Most texts have no votes at all, so equal votes are one row.
+    votes = cut_lineage(texts.mapInArrow(vote, "votes array<int>").groupBy("votes").agg(
+        F.count("*").alias("n")), "votes")
+    if votes.isEmpty():
+        return ToxicityModel({}, -30.0)
+    posterior = fit_label_model(votes, len(voters), known_cases).posterior("votes")
+
+    vectors = CountVectorizerModel.from_vocabulary([str(i) for i in range(len(voters))], "names", "features")
+    both = (votes.select(F.col("votes").cast("array<string>").alias("names"), "n", posterior.alias("posterior"))
             .withColumn("label", F.explode(F.array(F.lit(0.0), F.lit(1.0))))
-            .withColumn("weight", F.col("n") * F.abs(1 - F.col("label") - F.col("posterior")))
-            .select(array_to_vector(features).alias("features"), "label", "weight"))
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50,
-                               standardization=False).fit(both)
-    weights = F.array(*(F.lit(float(w)) for w in model.coefficients))
-    odds = F.aggregate("entries", F.lit(float(model.intercept)),
-                       lambda total, i: total + F.get(weights, i))
-    score = 1 / (1 + F.exp(-odds))
-    return found.select(F.col("key").alias(key), score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= threshold).cast("int"))
+            .withColumn("weight", F.col("n") * F.abs(1 - F.col("label") - F.col("posterior"))))
+    model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50, standardization=False).fit(
+        vectors.transform(both).select("features", "label", "weight"))
+    weights = dict(zip(voters, map(float, model.coefficients), strict=True))
+    return ToxicityModel({name: weight for name, weight in weights.items() if weight}, float(model.intercept))
 
 
-def held_out(key: str = "doc_id"):
+def held_out(key: str = "doc_id") -> Column:
     """Whether a document's judgement is kept for measuring: a quarter, by a checksum of its id."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
 
 
 def judged_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """text and toxic of the documents with judgements that are not held out."""
-    judged = docs.join(labels.where(~held_out()).select("doc_id", "toxic"), "doc_id")
-    return judged.select("text", "toxic")
+    """text and toxic of documents with judgements that are not held out, MAX_JUDGED or so at most.
+
+    The sample is drawn before the texts are read, so it is small enough to go to every task.
+    """
+    known = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    share = MAX_JUDGED / max(1, known.count())
+    sample = known.sample(share, seed=1) if share < 1 else known
+    return docs.join(F.broadcast(sample), "doc_id").select("text", "toxic")
 
 
-def document_toxicity(spark, folder: str) -> DataFrame:
+def document_toxicity(spark, folder: str, threshold: float = 0.3) -> DataFrame:
     """Toxicity scores of all documents; a quarter of the labels is held out to measure them."""
     docs = tables.documents(spark, folder)
-    return score_toxicity(docs, judged_texts(docs, tables.labels(spark, folder))).select(
-        "doc_id", held_out().alias("held_out"), "score", "predicted")
+    model = fit_toxicity(docs, judged_texts(docs, tables.labels(spark, folder)))
+    return docs.select("doc_id", held_out().alias("held_out"), model.score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int"))

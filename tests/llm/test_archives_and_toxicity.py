@@ -5,9 +5,12 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
 from marketlens.llm import tables
-from marketlens.llm.toxicity import document_toxicity, score_toxicity
+from marketlens.llm.label_model import KnownCases, fit_label_model
+from marketlens.llm.toxicity import choose_voters, document_toxicity, fit_toxicity
 from marketlens.llm.warc import read_records, write_archives
 
 
@@ -40,9 +43,42 @@ def test_toxicity_on_held_out_judgements(spark, sf01):
 def test_toxicity_without_judgements(spark):
     docs = spark.createDataFrame([(1, "You moron"), (2, None), (3, "a fine day")] * 9, "doc_id long, text string")
     judged = spark.createDataFrame([], "text string, toxic int")
-    found = {r.doc_id: r.predicted for r in score_toxicity(docs, judged).collect()}
-    assert found == {1: 1, 2: 0, 3: 0}
-    assert score_toxicity(docs.limit(0), judged).isEmpty()
+    scores = lambda rows: rows.select("doc_id", fit_toxicity(rows, judged).score("text").alias("score"))
+    found = {r.doc_id: r.score for r in scores(docs).collect()}
+    assert found[1] > 0.3 and found[2] == found[3] < 0.3
+    assert scores(docs.limit(0)).isEmpty()
+
+
+def test_voters_are_features_that_chance_does_not_explain(spark):
+    # Made-up judgements: one word family, one pattern and one rare word in toxic texts only.
+    rows = [(f"grumblings g{i} BAD BAD BAD w{i}" if i % 2 else f"grumbler {'once' * (i == 2)} d*mn w{i}", 1) for i in range(20)]
+    rows += [(f"a fine day w{i}", 0) for i in range(60)] + [("grum", None), (None, 0)]
+    voters, known = choose_voters(spark.createDataFrame(rows, "text string, toxic int"))
+    assert {"grumbl*", "<masked word>", "idiot"} <= set(voters)
+    assert not {"grumbler", "grumb*", "once", "fine"} & set(voters)
+    assert (known.inside, known.outside, known.calls_inside[voters.index("grumbl*")]) == (20, 61, 20)
+
+
+def test_label_model_finds_how_reliable_voters_are(spark, tmp_path):
+    # Made-up votes: voters 0 to 3 with given rates, and 4 and 5, which repeat 3.
+    rng = np.random.default_rng(8)
+    truth = rng.random(30_000) < 0.2
+    inside, outside = np.array([0.7, 0.5, 0.4, 0.4]), np.array([0.01, 0.05, 0.2, 0.02])
+    spoken = rng.random((len(truth), 4)) < np.where(truth[:, None], inside, outside)
+    spoken = np.column_stack([spoken, spoken[:, 3], spoken[:, 3]])
+    votes = Counter(tuple(map(int, np.flatnonzero(row))) for row in spoken)
+    spark.createDataFrame([(list(v), n) for v, n in votes.items()], "votes array<int>, n long").write.parquet(
+        str(tmp_path / "votes"))
+    few = slice(0, 1500)
+    calls = [spoken[few][truth[few] == side].sum(axis=0) for side in (True, False)]
+    known = KnownCases(truth[few].sum(), (~truth[few]).sum(), *map(np.array, calls))
+    model = fit_label_model(spark.read.parquet(str(tmp_path / "votes")), 6, known)
+    assert abs(model.prior - 0.2) < 0.05
+    # The share of calls that are right: 0.95, 0.71, 0.33 and 0.83.
+    right = lambda prior, inside, outside: prior * inside / (prior * inside + (1 - prior) * outside)
+    found = right(model.prior, model.rate_inside, model.rate_outside)[:4]
+    assert np.abs(found - right(0.2, inside, outside)).max() < 0.1
+    assert model.correlation[3:].min() > 2 and model.correlation[:3].max() < 1.5
 
 
 def test_pipeline_on_documents_with_gaps(spark, sf01, tmp_path):
