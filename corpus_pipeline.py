@@ -17,9 +17,12 @@ from marketlens.llm.packing import pack
 from marketlens.llm.pretokens import vocabulary_file
 from marketlens.llm.repeated_passages import remove_repeated
 from marketlens.llm.simhash import near_duplicates
-from marketlens.llm.toxicity import judged_texts, score_toxicity
+from marketlens.llm.toxicity import fit_toxicity, judged_texts
 from marketlens.session import fresh_workspace
 
+#: Documents with this score or more go.
+TOXIC_SCORE = 0.3
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """The documents with a unique row number, and a unique key that sorts them by doc_id, nulls last."""
@@ -35,9 +38,8 @@ def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that the toxicity classifier does not reject."""
-    keyed = _keyed(docs)
-    scores = score_toxicity(keyed, judged_texts(docs, tables.labels(spark, folder)), key="__row")
-    return _without(keyed, scores.where("predicted = 1").select("__row"))
+    model = fit_toxicity(docs, judged_texts(docs, tables.labels(spark, folder)))
+    return docs.where(model.score("text") < TOXIC_SCORE)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
