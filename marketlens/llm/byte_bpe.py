@@ -3,7 +3,8 @@
 The symbols of all new pre-tokens form one linked list. Each pair that can merge
 waits in the bucket of its rank, and a two-level bitmap marks the buckets in use,
 so two find-first-set steps give the next rank however long the list is. A merge
-leaves outdated entries behind, which are skipped when they come up.
+leaves outdated entries behind, which are skipped when they come up. A full bucket
+merges as one array.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ from marketlens.llm.pretokens import (
 
 _WORD = 8  # log2 of the buckets that one word of the lower bitmap covers
 _IN_WORD = (1 << _WORD) - 1
+#: Entries from which on a bucket is merged as one array.
+_FULL = 32
+#: Characters of text whose new pre-tokens share a queue.
+_QUEUE_CHARS = 1 << 23
 
 
 class RankedBpe:
@@ -37,96 +42,47 @@ class RankedBpe:
 
     def __init__(self, content: bytes):
         lines = (line.split() for line in content.splitlines() if line)
-        self.ids = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.tokens = {i: token for token, i in self.ids.items()}
-        self.byte_pairs = np.array([self.ids.get(bytes([a, b]), -1)
-                                    for a in range(256) for b in range(256)], np.int64)
+        self.ids = ids = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.tokens = {i: token for token, i in ids.items()}
+        self.n_ids = max(self.tokens) + 1
+        self.of_byte = np.array([ids[bytes([b])] for b in range(256)])
+        # The rank of each pair of tokens that is a token itself.
+        self.pairs = {ids[token[:i]] * self.n_ids + ids[token[i:]]: rank for token, rank in ids.items()
+                      for i in range(1, len(token)) if token[:i] in ids and token[i:] in ids}
+        self.pair_keys = np.array(sorted(self.pairs))
+        self.pair_ranks = np.array([self.pairs[key] for key in self.pair_keys.tolist()])
+        # Tokens that may merge on at once with a lower rank; the others never change the order.
+        self.goes_on_lower = np.zeros(self.n_ids, bool)
+        for part in np.divmod(self.pair_keys, self.n_ids):
+            self.goes_on_lower[part[part > self.pair_ranks]] = True
         self.pieces = PieceTable(self.encode_pieces)
 
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of tokens; -1 where they do not merge."""
+        wanted = left * self.n_ids + right
+        at = np.minimum(np.searchsorted(self.pair_keys, wanted), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == wanted, self.pair_ranks[at], -1)
+
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of each pre-token: the lowest rank merges first, leftmost among equals."""
         encoded = [p.encode() for p in pieces]
-        data = b"".join(encoded)
-        n = len(data)
-        if not n:
-            return [b""] * len(pieces)
-        begins = np.cumsum([0, *map(len, encoded)])
-        is_first = bytearray(n + 1)  # no pair reaches over the beginning of a pre-token
-        for begin in begins.tolist():
-            is_first[begin] = 1
-        byte = np.frombuffer(data, np.uint8).astype(np.int64)
-        ranks = np.full(n, -1)
-        ranks[:-1] = np.where(np.frombuffer(is_first, np.uint8)[1:n], -1,
-                              self.byte_pairs[byte[:-1] * 256 + byte[1:]])
-        end = list(range(1, n + 1))  # where the symbol that begins here ends
-        before = list(range(-1, n))  # where the symbol to the left begins
-        waiting = ranks.tolist()  # the rank of the pair that begins here; -1: none
-        self._merge(data, is_first, end, before, waiting, _by_rank(ranks))
-
-        out, rank_of = [], self.ids
-        for piece, at, stop in zip(encoded, begins.tolist(), begins[1:].tolist(), strict=False):
-            found = array("I")
-            if piece in rank_of:
-                found.append(rank_of[piece])
-                at = stop
-            while at < stop:
-                found.append(rank_of[data[at:end[at]]])
-                at = end[at]
-            out.append(found.tobytes())
-        return out
-
-    def _merge(self, data: bytes, is_first: bytearray, end: list[int], before: list[int],
-               waiting: list[int], buckets: dict[int, list[int]]) -> None:
-        """Apply merges until no pair is left; ``end`` then holds the symbols."""
-        rank_of = self.ids.get
-        words: dict[int, int] = {}
-        top = 0
-        for rank in buckets:
-            words[rank >> _WORD] = words.get(rank >> _WORD, 0) | 1 << (rank & _IN_WORD)
-            top |= 1 << (rank >> _WORD)
-        while top:
-            word = (top & -top).bit_length() - 1
-            bits = words[word]
-            rank = (word << _WORD) + (bits & -bits).bit_length() - 1
-            words[word] = bits = bits & bits - 1
-            if not bits:
-                top ^= 1 << word
-            bucket = sorted(buckets.pop(rank), reverse=True)
-            lowest = rank
-            while bucket and lowest >= rank:
-                start = bucket.pop()
-                if waiting[start] != rank:
-                    continue  # one of the two symbols has changed since
-                middle = end[start]
-                stop = end[start] = end[middle]
-                waiting[middle] = waiting[start] = -1
-                changed = []
-                if not is_first[stop]:
-                    before[stop] = start
-                    changed.append((start, rank_of(data[start:end[stop]])))
-                if not is_first[start]:
-                    left = before[start]
-                    waiting[left] = -1
-                    changed.append((left, rank_of(data[left:stop])))
-                for at, new in changed:
-                    if new is None:
-                        continue
-                    waiting[at] = new
-                    if new in buckets:
-                        buckets[new].append(at)
-                    else:
-                        buckets[new] = [at]
-                        words[new >> _WORD] = words.get(new >> _WORD, 0) | 1 << (new & _IN_WORD)
-                        top |= 1 << (new >> _WORD)
-                    lowest = min(lowest, new)
-            if bucket:  # a lower rank has come up and goes first
-                buckets[rank] = bucket
-                words[word] |= 1 << (rank & _IN_WORD)
-                top |= 1 << word
+        whole = [self.ids.get(piece, -1) for piece in encoded]
+        data = b"".join(piece for piece, token in zip(encoded, whole, strict=True) if token < 0)
+        lengths = np.array([len(piece) if token < 0 else 0 for piece, token in zip(encoded, whole, strict=True)],
+                           np.int64)
+        begins = np.append(0, np.cumsum(lengths))
+        symbol = self.of_byte[np.frombuffer(data, np.uint8)]
+        is_first = np.zeros(len(data) + 1, np.uint8)  # no pair reaches over the beginning of a pre-token
+        is_first[begins] = 1
+        stays = _Merging(self, symbol, is_first).run() if data else np.zeros(0, bool)
+        ids = symbol[stays].astype("<u4").tobytes()
+        at = (4 * np.append(0, np.cumsum(stays))[begins]).tolist()
+        return [ids[a:b] if token < 0 else token.to_bytes(4, "little")
+                for token, a, b in zip(whole, at, at[1:], strict=False)]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        for group in grouped(texts):
+        for group in grouped(texts, _QUEUE_CHARS):
             yield from map(b"".join, self.pieces.of([split_text(t) for t in group]))
 
     def decode(self, ids: bytes) -> bytes:
@@ -134,12 +90,128 @@ class RankedBpe:
         return b"".join(map(self.tokens.__getitem__, array("I", ids)))
 
 
-def _by_rank(ranks: np.ndarray) -> dict[int, list[int]]:
-    """The positions of each rank but -1."""
-    order = np.argsort(ranks, kind="stable")
-    found, first = np.unique(ranks[order], return_index=True)
-    parts = np.split(order, first[1:])
-    return {r: p.tolist() for r, p in zip(found.tolist(), parts, strict=True) if r >= 0}
+def _is_new(ordered: np.ndarray) -> np.ndarray:
+    """Which sorted values differ from the one before."""
+    return np.diff(ordered, prepend=-1) != 0
+
+
+class _Merging:
+    """The linked list of symbols and the queue of its pairs; ``symbol`` ends up with the tokens.
+
+    All arrays are indexed by the byte with which a symbol begins.
+    """
+
+    def __init__(self, codec: RankedBpe, symbol: np.ndarray, is_first: np.ndarray):
+        n = len(symbol)
+        self.codec, self.symbol, self.is_first = codec, symbol, is_first
+        self.end = np.arange(1, n + 1)  # where the symbol ends
+        self.before = np.arange(-1, n)  # where the symbol to the left begins
+        self.waiting = np.full(n, -1)  # the rank of the pair with the symbol to the right; -1: none
+        self.stays = np.ones(n, bool)
+        self.piece = np.cumsum(is_first)
+        self.buckets: dict[int, list[int]] = {}
+        self.words: dict[int, int] = {}
+        self.top = 0
+        self.offer(np.flatnonzero(is_first[1:n] == 0))
+
+    def offer(self, at: np.ndarray) -> None:
+        """Put the pairs that begin at these symbols into their buckets."""
+        ranks = self.codec.ranks(self.symbol[at], self.symbol[self.end[at]])
+        self.waiting[at] = ranks
+        at, ranks = at[ranks >= 0], ranks[ranks >= 0]
+        order = np.argsort(ranks, kind="stable")
+        first = np.flatnonzero(_is_new(ranks[order]))
+        ends = np.append(first[1:], len(at)).tolist() if len(at) else []
+        at = at[order].tolist()
+        for rank, start, stop in zip(ranks[order][first].tolist(), first.tolist(), ends, strict=True):
+            if rank in self.buckets:
+                self.buckets[rank] += at[start:stop]
+            else:
+                self.buckets[rank] = at[start:stop]
+                self.mark(rank)
+
+    def mark(self, rank: int) -> None:
+        word = rank >> _WORD
+        self.words[word] = self.words.get(word, 0) | 1 << (rank & _IN_WORD)
+        self.top |= 1 << word
+
+    def run(self) -> np.ndarray:
+        """Merge until no pair is left; return which bytes still begin a symbol."""
+        while self.top:
+            word = (self.top & -self.top).bit_length() - 1
+            bits = self.words[word]
+            rank = (word << _WORD) + (bits & -bits).bit_length() - 1
+            self.words[word] = bits & bits - 1
+            if not self.words[word]:
+                self.top ^= 1 << word
+            bucket = self.buckets.pop(rank)
+            if len(bucket) >= _FULL:
+                self.merge_all(rank, np.sort(np.array(bucket)))
+            else:
+                self.merge_each(rank, bucket)
+        return self.stays
+
+    def merge_all(self, rank: int, at: np.ndarray) -> None:
+        """Merge all pairs of one rank; of those that overlap (a a a), the first, third and so on."""
+        at = at[_is_new(at) & (self.waiting[at] == rank)]
+        if not len(at):
+            return
+        if self.codec.goes_on_lower[rank]:  # only the first of each pre-token is sure to be next
+            first = _is_new(self.piece[at])
+            if not first.all():
+                self.buckets[rank] = at[~first].tolist()
+                self.mark(rank)
+            at = at[first]
+        else:
+            first = np.flatnonzero(np.append(True, at[1:] != self.end[at[:-1]]))
+            at = at[(np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at)))) % 2 == 0]
+        middle = self.end[at]
+        stop = self.end[at] = self.end[middle]
+        self.symbol[at] = rank
+        self.stays[middle] = False
+        self.waiting[at] = self.waiting[middle] = -1
+        self.before[stop] = at
+        left = self.before[at[self.is_first[at] == 0]]
+        changed = np.sort(np.concatenate([left, at[self.is_first[stop] == 0]]))
+        self.offer(changed[_is_new(changed)])
+
+    def merge_each(self, rank: int, bucket: list[int]) -> None:
+        """Merge the pairs of one rank from the left until one with a lower rank comes up."""
+        end, before, waiting, symbol, stays = map(
+            memoryview, (self.end, self.before, self.waiting, self.symbol, self.stays))
+        is_first, buckets = self.is_first.data, self.buckets
+        rank_of, n_ids = self.codec.pairs.get, self.codec.n_ids
+        bucket.sort(reverse=True)
+        lowest = rank
+        while bucket and lowest >= rank:
+            start = bucket.pop()
+            if waiting[start] != rank:
+                continue  # one of the two symbols has changed since
+            middle = end[start]
+            stop = end[start] = end[middle]
+            symbol[start], stays[middle] = rank, False
+            waiting[middle] = waiting[start] = -1
+            changed = []
+            if not is_first[stop]:
+                before[stop] = start
+                changed.append((start, rank_of(rank * n_ids + symbol[stop])))
+            if not is_first[start]:
+                left = before[start]
+                waiting[left] = -1
+                changed.append((left, rank_of(symbol[left] * n_ids + rank)))
+            for at, new in changed:
+                if new is None:
+                    continue
+                waiting[at] = new
+                if new in buckets:
+                    buckets[new].append(at)
+                else:
+                    buckets[new] = [at]
+                    self.mark(new)
+                lowest = min(lowest, new)
+        if bucket:  # a lower rank has come up and goes first
+            buckets[rank] = bucket
+            self.mark(rank)
 
 
 @lru_cache(maxsize=2)

@@ -62,8 +62,8 @@ def split_text(text: str) -> list[str]:
 class PieceTable:
     """A result for each pre-token seen, computed for many new ones at a time.
 
-    It is emptied when it holds ``capacity`` entries, which bounds its memory and
-    changes no result.
+    When it holds ``capacity`` entries, it forgets those that the latest texts do not
+    need, which bounds its memory and changes no result.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable], capacity: int = 400_000):
@@ -71,9 +71,10 @@ class PieceTable:
 
     def of(self, texts: list[list[str]]) -> Iterator[list]:
         """For each list of pre-tokens, the list of their results."""
+        needed = set().union(*texts)
         if len(self.known) > self.capacity:
-            self.known.clear()
-        new = list(set().union(*texts).difference(self.known))
+            self.known = {piece: self.known[piece] for piece in needed & self.known.keys()}
+        new = list(needed.difference(self.known))
         self.known.update(zip(new, self.compute(new), strict=True))
         for pieces in texts:
             yield map(self.known.__getitem__, pieces)
