@@ -17,6 +17,7 @@ from marketlens.operators.categories import apply_dictionary, build_dictionary,
 from marketlens.operators.columns import mask_ranges, missing_indicators
 from marketlens.operators.knn import TileSizes, knn_impute, nearest_donors
 from marketlens.operators.profile import null_profile
+from marketlens.operators.regression_impute import regression_impute
 from marketlens.operators.split import in_train
 from marketlens.functions.expressions import nan_to_null, unit_hash
 from marketlens.session import cut_lineage, output_table
@@ -216,24 +217,23 @@ def knn_impute_sampled_donors(spark: SparkSession, data_dir: str,
     return cleaned.select(*CLEANED_COLUMNS)
 
 
-def knn_imputation_holdout_error(spark: SparkSession, data_dir: str,
-                                 rate: float = 0.02) -> DataFrame:
-    """Hide 2% of known incomes, fill them, and measure the error against the truth."""
+def with_hidden_incomes(spark: SparkSession, data_dir: str, rate: float = 0.02) -> DataFrame:
+    """The masked numeric table with some known incomes blanked out and kept in ``__true_income``."""
     raw = tables.campaign_raw(spark, data_dir)
-    dictionaries = Dictionaries.learn(raw)
-    prepared = masked_numeric(raw, ["record_id"], dictionaries)
+    prepared = masked_numeric(raw, ["record_id"], Dictionaries.learn(raw))
     hide = F.col("Income").isNotNull() & (unit_hash(3, "record_id") < F.lit(rate))
-    test_copy = prepared.withColumns({
-        "__hidden": hide,
-        "__true_income": F.col("Income"),
-        "Income": F.when(hide, F.lit(None).cast("double")).otherwise(F.col("Income")),
-    })
-    test_copy = cut_lineage(test_copy)
-    baseline = test_copy.agg(F.avg("Income").alias("m")).collect()[0]["m"]
-    filled = knn_impute(test_copy, "record_id", features=IMPUTE_COLUMNS, k=K_NEIGHBOURS)
-    hidden = filled.filter(F.col("__hidden"))
+    return cut_lineage(prepared.withColumns({
+        "__true_income": F.when(hide, F.col("Income")),
+        "Income": F.when(~hide, F.col("Income")),
+    }))
+
+
+def income_errors(filled: DataFrame, hidden: DataFrame) -> DataFrame:
+    """One row: how far the fillings of the hidden incomes are from the truth."""
+    truth = hidden.where("__true_income is not null").select("record_id", "__true_income")
     err = F.col("Income") - F.col("__true_income")
-    return hidden.agg(
+    baseline = hidden.agg(F.avg("Income")).first()[0]
+    return filled.select("record_id", "Income").join(truth, "record_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_hidden"),
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
@@ -241,6 +241,29 @@ def knn_imputation_holdout_error(spark: SparkSession, data_dir: str,
     )
 
 
+def knn_imputation_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hide 2% of known incomes, fill them, and measure the error against the truth."""
+    hidden = with_hidden_incomes(spark, data_dir)
+    filled = knn_impute(hidden.drop("__true_income"), "record_id", features=IMPUTE_COLUMNS, k=K_NEIGHBOURS)
+    return income_errors(filled, hidden)
+
+
+def impute_by_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The masked numeric table with its gaps filled by chained regressions instead of neighbours.
+
+    Writes how well both ways restore the incomes that `knn_imputation_holdout_error` hides.
+    """
+    hidden = with_hidden_incomes(spark, data_dir)
+    by_regression = regression_impute(hidden, "record_id", IMPUTE_COLUMNS)
+    errors = [income_errors(by_regression, hidden).withColumn("method", F.lit("regression")),
+              knn_imputation_holdout_error(spark, data_dir).withColumn("method", F.lit("neighbours"))]
+    errors[0].unionByName(errors[1]).write.mode("overwrite").parquet(
+        output_table(spark, data_dir, "impute_by_regression", "income_errors"))
+    raw = tables.campaign_raw(spark, data_dir)
+    prepared = masked_numeric(raw, ["record_id"], Dictionaries.learn(raw))
+    return regression_impute(cut_lineage(prepared), "record_id", IMPUTE_COLUMNS)
+
+
 def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each column of the raw export holds any null."""
     return null_profile(tables.campaign_raw(spark, data_dir))
