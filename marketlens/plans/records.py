@@ -16,7 +16,8 @@ from marketlens.operators.categories import (
     label_variants,
     unite_label_variants,
 )
-from marketlens.operators.profile import preview
+from marketlens.operators.columns import mask_ranges
+from marketlens.operators.profile import missing_patterns, preview
 from marketlens.sources import tables
 from marketlens.sources.tables import ATTRIBUTES, IMPLAUSIBLE_RANGES, LABEL_COLUMNS
 
@@ -71,6 +72,11 @@ def validate_campaign_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_violations(raw)
 
 
+def missing_together_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which customer fields are missing together once implausible values are blanked out."""
+    return missing_patterns(mask_ranges(tables.campaign_raw(spark, data_dir), IMPLAUSIBLE_RANGES))
+
+
 def label_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels that differ only by case or surrounding white space."""
     raw = tables.campaign_raw(spark, data_dir).select(*LABEL_COLUMNS)

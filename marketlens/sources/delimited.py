@@ -8,6 +8,7 @@ was written with, so no inference pass runs and types never drift.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,28 +22,53 @@ _SCHEMA_SUFFIX = ".schema"
 # from a missing one. A quote within a field is doubled.
 _QUOTING = {"header": True, "quote": '"', "escape": '"', "nullValue": "",
             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# What a quoted empty field is read as at first: a private character that no text holds.
-_EMPTY = "\ue000"
+# Line breaks, and what stands for them in files that many tasks read at once.
+_BREAKS = {"\n": "%0A", "\r": "%0D"}
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t") -> None:
-    """Write headed delimited text that `read_delimited` reads back unchanged."""
-    df.write.options(**_QUOTING, emptyValue='""', sep=sep).csv(path)
+def _texts(df: DataFrame, change) -> DataFrame:
+    """The table with ``change`` applied to its text columns."""
+    return df.withColumns({name: change(F.col(name)) for name, kind in df.dtypes if kind == "string"})
 
 
-def read_delimited(spark: SparkSession, path: str, sep: str = "\t",
-                   schema: T.StructType | None = None) -> DataFrame:
+def _escaped(text: F.Column) -> F.Column:
+    text = F.replace(text, F.lit("%"), F.lit("%25"))
+    for character, code in _BREAKS.items():
+        text = F.replace(text, F.lit(character), F.lit(code))
+    return text
+
+
+def _unescaped(text: F.Column) -> F.Column:
+    for character, code in _BREAKS.items():
+        text = F.replace(text, F.lit(code), F.lit(character))
+    return F.replace(text, F.lit("%25"), F.lit("%"))
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", escape_breaks: bool = False) -> None:
+    """Write headed delimited text that `read_delimited` reads back unchanged.
+
+    ``escape_breaks`` writes line breaks as %0A and %0D and a percent sign as %25, so that each row is
+    one line and many tasks can read one file.
+    """
+    rows = _texts(df, _escaped) if escape_breaks else df
+    rows.write.options(**_QUOTING, emptyValue='""', sep=sep).csv(path)
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str = "\t", schema: T.StructType | None = None,
+                   escaped_breaks: bool = False) -> DataFrame:
     """Delimited text with a header line; types inferred only when no schema is given.
 
     Empty fields are null, quoted empty fields are empty text, short rows are padded
-    with nulls and long rows cut.
+    with nulls and long rows cut. ``escaped_breaks`` reads what `write_delimited` has written
+    with ``escape_breaks``; without it, one task reads each file, as a field may hold line breaks.
     """
-    reader = spark.read.options(**_QUOTING, sep=sep, emptyValue=_EMPTY, multiLine=True,
+    # What a quoted empty field is read as at first: a text that no file can hold by chance.
+    empty = f"empty-{uuid.uuid4()}"
+    reader = spark.read.options(**_QUOTING, sep=sep, emptyValue=empty, multiLine=not escaped_breaks,
                                 mode="PERMISSIVE")
     read = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = read.csv(path)
-    return df.withColumns({name: F.when(F.col(name) == _EMPTY, "").otherwise(F.col(name))
-                           for name, kind in df.dtypes if kind == "string"})
+    df = _texts(read.csv(path), lambda text: F.when(text == empty, "").otherwise(text))
+    return _texts(df, _unescaped) if escaped_breaks else df
 
 
 def write_stage(df: DataFrame, path: str, fmt: str = "csv") -> None:

@@ -15,7 +15,7 @@ from marketlens.operators.knn import TileSizes, knn_impute, nearest_donors
 from marketlens.operators.metrics import regression_metrics
 from marketlens.operators.models import fit_linear
 from marketlens.operators.pca import principal_components, standardize
-from marketlens.operators.profile import missing_counts, null_profile
+from marketlens.operators.profile import missing_counts, missing_patterns, null_profile
 
 
 def test_mask_ranges_keeps_values_outside_and_nulls(spark):
@@ -170,3 +170,11 @@ def test_profiles(spark):
     df = spark.createDataFrame([(1, None, 1.0), (2, "a", float("nan"))], "k int, s string, v double")
     assert null_profile(df).collect()[0].asDict() == {"k": False, "s": True, "v": False}
     assert {r.column_name: r.n_missing for r in missing_counts(df).collect()} == {"s": 1, "v": 1}
+
+
+def test_columns_missing_together(spark):
+    rows = [(1, None, float("nan"), None), (2, None, 1.0, None), (3, None, None, "x"), (4, None, 2.0, None), (5, 1, 1.0, "y")]
+    df = spark.createDataFrame(rows, "k int, a int, b double, c string")
+    assert {tuple(r) for r in missing_patterns(df).collect()} == {
+        ("a+b+c", 3, 1, 1), ("a+c", 2, 2, 3), ("a+b", 2, 1, 2)}
+    assert missing_patterns(df.where("k = 5")).isEmpty() and missing_patterns(df.limit(0)).isEmpty()
