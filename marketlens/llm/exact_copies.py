@@ -18,7 +18,8 @@ from marketlens.session import cut_lineage
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: A text is dealt out in slices if it has at least one in so many of all rows.
 FREQUENT_SHARE = 1000
-SLICES = 64
+#: Slices among which texts that begin alike are dealt: so many, or one for so many of all rows.
+SLICES, SLICE_ROWS = 64, 1_000_000
 #: Characters of a text's beginning that a splitter holds.
 SPLITTER_CHARS = 32
 
@@ -48,7 +49,7 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                 .select("text_sha256", F.lit(True).alias("frequent")))
     sliced = rows.join(F.broadcast(frequent), "text_sha256", "left").withColumn(
         "slice", F.pmod(F.when(F.col("frequent"), F.xxhash64("key"))
-                        .otherwise(F.xxhash64("text_sha256")), F.lit(SLICES)))
+                        .otherwise(F.xxhash64("text_sha256")), F.lit(max(SLICES, total // SLICE_ROWS))))
     sliced = sliced.withColumn("beginning", F.substring("content", 1, SPLITTER_CHARS))
 
     best_first = [F.desc("chars"), F.asc_nulls_last("key")]

@@ -15,7 +15,7 @@ from itertools import chain, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm import tables
@@ -131,10 +131,10 @@ def near_duplicates(docs: DataFrame, length: int = 3, max_distance: int = 2,
     marked = cut_lineage(fingerprints(docs, length, key, text), "fingerprints")
     distinct = marked.groupBy("fingerprint").agg(F.min(key).alias("first_key"))
     linked = connected_components(near_links(distinct, max_distance))
-    groups = (distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("component", F.coalesce("component", "fingerprint"))
-              .withColumn("component_id", F.min("first_key").over(Window.partitionBy("component")))
-              .select("fingerprint", "component_id"))
+    members = cut_lineage(distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+                          .withColumn("component", F.coalesce("component", "fingerprint")), "members")
+    first = members.groupBy("component").agg(F.min("first_key").alias("component_id"))
+    groups = members.join(first, "component").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select(
         key, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 

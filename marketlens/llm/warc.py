@@ -29,6 +29,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _INDEX = "page_id long, url string, record_type string, digest string, path string, offset long, length long"
 #: Ranges closer than this are read together, up to the size of one read.
 MAX_GAP, MAX_READ = 1 << 16, 1 << 23
+#: Archive bytes that one task reads, unless there are fewer for each core.
+TASK_BYTES = 1 << 27
 
 
 def digest_text(sha1: bytes) -> str:
@@ -181,7 +183,10 @@ def read_records(index: DataFrame) -> DataFrame:
                            for r in run]
                 yield pa.RecordBatch.from_pylist(records, schema)
 
-    return (index.select("path", "offset", "length").repartitionByRange("path", "offset")
+    # The index is far smaller than what it names, so Spark cannot tell how many tasks this needs.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    return (index.select("path", "offset", "length").repartitionByRange(tasks, "path", "offset")
             .sortWithinPartitions("path", "offset")
             .mapInArrow(read, "page_id long, record_type string, refers_to long, "
                               "payload_bytes long, payload_digest string, payload binary"))
