@@ -5,7 +5,8 @@ of its widest column until there are enough blocks; rows without that column for
 of their own. The smallest and largest value of each column in each block are then taken over
 all donors, so the choice of blocks below is exact whatever the sample holds:
 
-- the ``k``-th nearest donor within the sample bounds the distance of the ``k``-th nearest overall;
+- the ``k``-th nearest donor within the sample bounds the distance of the ``k``-th nearest overall, and
+  so does that within any block already searched, which is far closer where there are many donors;
 - the gap between a receiver and a block's value ranges bounds its distance to every donor there.
 
 A receiver needs only the blocks whose gap is within its bound.
@@ -127,12 +128,13 @@ class DonorBlocks:
                                    for i, c in enumerate(self.features)]))
 
     def to_search(self, targets: list[str], k: int, p: float, most_blocks: int | None = None,
-                  prefix: str = "") -> Column:
+                  prefix: str = "", bounds: list[Column] | None = None) -> Column:
         """The blocks that can hold one of a receiver's ``k`` nearest donors for a target it lacks.
 
         ``most_blocks`` keeps the nearest ones only, though never fewer than hold ``k`` donors.
+        ``bounds`` are distances that the ``k``-th nearest donor for each target cannot exceed, where known.
         """
-        features = len(self.features)
+        features, known = len(self.features), bounds or [F.lit(None).cast("double")] * len(targets)
 
         @F.pandas_udf("array<int>")
         def blocks(values: pd.DataFrame) -> pd.Series:
@@ -140,14 +142,15 @@ class DonorBlocks:
             found = []
             for start in range(0, len(rows), _CHUNK_ROWS):
                 part = rows[start:start + _CHUNK_ROWS]
-                found += self._search(part[:, :features], np.isnan(part[:, features:]), targets, k, p,
-                                      most_blocks)
+                own, lacks, bound = np.split(part, [features, features + len(targets)], axis=1)
+                found += self._search(own, np.isnan(lacks), targets, k, p, most_blocks,
+                                      np.where(np.isnan(bound), np.inf, bound))
             return pd.Series(found, dtype=object)
 
-        return blocks(F.struct(*[F.col(prefix + c).alias(f"f{i}")
-                                 for i, c in enumerate([*self.features, *targets])]))
+        columns = [*[F.col(prefix + c) for c in (*self.features, *targets)], *known]
+        return blocks(F.struct(*[c.alias(f"f{i}") for i, c in enumerate(columns)]))
 
-    def _search(self, rows, lacks, targets, k, p, most_blocks) -> list[np.ndarray]:
+    def _search(self, rows, lacks, targets, k, p, most_blocks, bounds) -> list[np.ndarray]:
         present = ~np.isnan(rows)
         gap = np.zeros((len(rows), len(self.rows)))
         for j in range(rows.shape[1]):
@@ -166,7 +169,8 @@ class DonorBlocks:
             lends = self.lends[:, at]
             near = np.where(lends > 0, gap[need], np.inf)
             if most_blocks is None:
-                bound = self._bound(rows[need], np.flatnonzero(self.sample_lends[:, at]), k, p)
+                bound = np.minimum(bounds[need, t], self._bound(
+                    rows[need], np.flatnonzero(self.sample_lends[:, at]), k, p))
                 chosen[need] |= np.isfinite(near) & (near <= bound[:, None] * (1 + 1e-9))
             else:
                 order = np.argsort(near, axis=1, kind="stable")

@@ -22,10 +22,11 @@ the tiles. No pair is ever a row before that.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +46,8 @@ class TileSizes:
 
     receivers: int = 16384
     donors: int = 65536
+    #: Donors up to which a sample bounds the distances well enough, so that one search will do.
+    one_step_donors: int = 300_000
 
 
 def _nearest_in_tile(x: np.ndarray, y: np.ndarray, k: int, p: float):
@@ -175,21 +178,39 @@ def nearest_donors(receivers: DataFrame, donors: DataFrame, key: list[str] | str
                              for c in value_cols])
 
     r_names, d_names = [f"r_{c}" for c in r_key], [f"d_{c}" for c in d_key]
-    placed = cut_lineage(side(receivers, r_key, "r").withColumn(
-        "blocks", blocks.to_search(targets, k, p, most_blocks, "rv_")), "receivers")
-    rec, don, n_tiles = deal_tiles(
-        placed, side(donors, d_key, "d").withColumn("block", blocks.block("dv_")),
-        r_names, d_names, blocks, tiles)
-    partitions = min(max(n_tiles, 1), _MOST_PARTITIONS)
-    schema = T.StructType([*[T.StructField(c, placed.schema[c].dataType) for c in r_names],
-                           T.StructField("target_pos", T.IntegerType()),
-                           *[T.StructField(c, don.schema[c].dataType) for c in d_names],
-                           T.StructField("distance", T.DoubleType()),
-                           T.StructField("donor_value", T.DoubleType())])
-    search = _tile_search(r_names, d_names, list(features), targets, k, p, schema.names)
-    per_tile = (rec.repartition(partitions, "r_tile").groupBy("r_tile")
+    rows = side(receivers, r_key, "r")
+    lenders = side(donors, d_key, "d").withColumn("block", blocks.block("dv_"))
+
+    def compared(placed: DataFrame) -> DataFrame:
+        """The best donors of each receiver in each tile of the ``blocks`` that it searches."""
+        rec, don, n_tiles = deal_tiles(placed, lenders, r_names, d_names, blocks, tiles)
+        partitions = min(max(n_tiles, 1), _MOST_PARTITIONS)
+        schema = T.StructType([*[T.StructField(c, placed.schema[c].dataType) for c in r_names],
+                               T.StructField("target_pos", T.IntegerType()),
+                               *[T.StructField(c, don.schema[c].dataType) for c in d_names],
+                               T.StructField("distance", T.DoubleType()),
+                               T.StructField("donor_value", T.DoubleType())])
+        search = _tile_search(r_names, d_names, list(features), targets, k, p, schema.names)
+        return (rec.repartition(partitions, "r_tile").groupBy("r_tile")
                 .cogroup(don.repartition(partitions, "d_tile").groupBy("d_tile"))
                 .applyInPandas(search, schema))
+
+    two_steps = most_blocks is None and blocks.n_rows > tiles.one_step_donors
+    placed = cut_lineage(rows.withColumn("blocks", blocks.to_search(
+        targets, k, p, 1 if two_steps else most_blocks, "rv_")), "receivers")
+    per_tile = compared(placed)
+    if two_steps:
+        # What the nearest block holds tells which of the others can hold anything nearer.
+        per_tile = cut_lineage(per_tile, "nearest_blocks")
+        kth = F.get(F.array_sort(F.collect_list("distance")), F.lit(k - 1))
+        found = per_tile.groupBy(*r_names).pivot("target_pos", list(range(len(targets)))).agg(kth)
+        bounds = [F.col(f"bound_{i}") for i in range(len(targets))]
+        found = found.select(*[F.col(c).alias(f"__{c}") for c in r_names],
+                             *[F.col(str(i)).alias(f"bound_{i}") for i in range(len(targets))])
+        same = reduce(Column.__and__, [F.col(c) == F.col(f"__{c}") for c in r_names])
+        others = F.array_except(blocks.to_search(targets, k, p, None, "rv_", bounds), "blocks")
+        rest = placed.join(found, same, "left").withColumn("blocks", others).where(F.size("blocks") > 0)
+        per_tile = per_tile.union(compared(cut_lineage(rest.select(*placed.columns), "receivers")))
     target = F.element_at(F.array(*[F.lit(t) for t in targets]), F.col("target_pos") + 1)
     best_first = Window.partitionBy(*r_names, "target").orderBy("distance", *d_names)
     return (per_tile.withColumn("target", target)

@@ -109,7 +109,7 @@ def test_knn_matches_brute_force_and_ignores_tiling(spark):
     rows.append((10_001, *rows[5][1:]))  # a repeated record: ties broken by key
     df = spark.createDataFrame(rows, "key bigint, a double, b double, c double, d double")
     expected = brute_force_impute(rows, 5, 4)
-    for tiles in (TileSizes(), TileSizes(37, 53)):
+    for tiles in (TileSizes(), TileSizes(37, 53), TileSizes(37, 53, one_step_donors=0)):
         got = {r.key: [r.a, r.b, r.c, r.d] for r in
                knn_impute(df, "key", ["a", "b", "c", "d"], k=5, tiles=tiles).collect()}
         for key, vals in expected.items():
