@@ -219,6 +219,15 @@ def evaluate_education_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "rmse", "rmse_floor", "r2", "adjusted_r2")
 
 
+def shared_split_predictions(cleaned: DataFrame, split=LINEAR_SPLIT) -> DataFrame:
+    """Held-out records with their label and the predictions ``linear`` and ``forest``."""
+    model = linear_education_model(cleaned, split)
+    forest = fit_forest(_train(cleaned, split), MODEL_FEATURES, MODEL_LABEL, seed=split[1])
+    test = _test(cleaned, split).select("record_id", *MODEL_FEATURES, MODEL_LABEL)
+    return predict_with(forest, test, MODEL_FEATURES, output="forest").select(
+        "record_id", MODEL_LABEL, model.prediction().alias("linear"), "forest")
+
+
 def compare_models_shared_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear model and forest on one shared split (0.8, 80), so metrics are comparable."""
     cleaned = cleaned_campaign(spark, data_dir)
