@@ -27,6 +27,7 @@ from marketlens.functions.expressions import normalized_op
 from marketlens.operators.donor_blocks import donor_blocks
 from marketlens.operators.knn import TileSizes
 from marketlens.operators.models import LinearModel
+from marketlens.operators.running_totals import running_totals
 from marketlens.plans.cleaning import Dictionaries
 from marketlens.plans.modelling import prospect_scores
 from marketlens.plans.updates import (
@@ -38,7 +39,7 @@ from marketlens.session import cut_lineage, is_complete
 from marketlens.sources.export_lines import parse_export_lines
 from marketlens.sources.tables import ATTRIBUTES, IMPUTE_COLUMNS
 
-# Parts of the customer table; a batch rewrites those that hold its customers.
+# Parts of the customer table, at least.
 CUSTOMER_BUCKETS = 64
 _ATTRS_BUT_ID = [c for c in ATTRIBUTES if c != "ID"]
 
@@ -58,10 +59,15 @@ class StreamPaths:
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """Parquet files landing in a folder, as a stream, a bounded number per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+                files_per_batch: int | None = 1) -> DataFrame:
+    """Parquet files landing in a folder, as a stream.
+
+    A micro-batch takes a bounded number of files, or with None all that have landed.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _start(stream: DataFrame, paths: StreamPaths, handler, mode: str = "append",
@@ -73,7 +79,7 @@ def _start(stream: DataFrame, paths: StreamPaths, handler, mode: str = "append",
 
 
 def read_batches(spark: SparkSession, paths: StreamPaths, name: str,
-                 schema: T.StructType) -> DataFrame:
+                 schema: T.StructType | str) -> DataFrame:
     """Everything the committed batches wrote under ``name`` (empty when none yet)."""
     try:
         return spark.read.schema(schema).parquet(paths.table(name))
@@ -105,13 +111,65 @@ def null_profile_stream(changes: DataFrame, paths: StreamPaths,
     return _start(profile, paths, handle, mode="complete", available_now=available_now)
 
 
+# ---------------------------------------------------------------------------
+# Label dictionaries that grow with the change feed
+# ---------------------------------------------------------------------------
+
+LABELS_SCHEMA = ("column_name string, label string, label_index int, first_seen timestamp, "
+                 "batch bigint")
+
+
+def category_dictionary_stream(dictionary: DataFrame, changes: DataFrame, columns: list[str],
+                               paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+    """Give new labels of ``columns`` an index as they arrive; an index never changes once given.
+
+    The table starts with ``dictionary`` (column_name, label, label_index). Each batch adds
+    the labels of upserts that the table lacks, numbered on in the order of their first change
+    by ``received_at``, then ``change_id``. Batches must come in the order of ``received_at``.
+    A batch that is replayed looks only at labels of batches before it, so it gives the same
+    indices again. `read_labels` gives the current table.
+    """
+    spark = changes.sparkSession
+    initial = paths.batch_folder("labels", -1)
+    if not is_complete(spark, initial):
+        (dictionary.select("column_name", "label", "label_index",
+                           F.lit(None).cast("timestamp").alias("first_seen"))
+         .write.mode("overwrite").parquet(initial))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        known = read_batches(spark, paths, "labels", LABELS_SCHEMA).where(F.col("batch") < batch_id)
+        labels = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("label"))
+                           for c in columns])
+        arrived = (batch.where(normalized_op(F.col("op")) == "upsert")
+                   .select("received_at", "change_id", F.inline(labels)).where("label is not null")
+                   .groupBy("column_name", "label")
+                   .agg(F.min(F.struct("received_at", "change_id")).alias("first")))
+        new = (arrived.join(known, ["column_name", "label"], "left_anti")
+               .select("column_name", "label", "first.*", F.lit(1).alias("one")))
+        placed = running_totals(new, "column_name", [F.col("received_at"), F.col("change_id"), F.col("label")],
+                                {"place": "one"})
+        last = known.groupBy("column_name").agg(F.max("label_index").alias("last"))
+        index = F.coalesce("last", F.lit(-1)) + F.col("place")
+        (placed.join(F.broadcast(last), "column_name", "left")
+         .select("column_name", "label", index.cast("int").alias("label_index"),
+                 F.col("received_at").alias("first_seen"))
+         .write.mode("overwrite").parquet(paths.batch_folder("labels", batch_id)))
+
+    return _start(changes, paths, handle, available_now=available_now)
+
+
+def read_labels(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The label dictionaries as of the last batch; ``first_seen`` is null for those of the start."""
+    return read_batches(spark, paths, "labels", LABELS_SCHEMA).drop("batch")
+
+
 # ---------------------------------------------------------------------------
 # Customer table maintained from the change feed
 # ---------------------------------------------------------------------------
 
 
 def customer_updates_stream(raw: DataFrame, changes: DataFrame, paths: StreamPaths,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, buckets: int = CUSTOMER_BUCKETS) -> StreamingQuery:
     """Merge the change feed into the customer table as changes arrive.
 
     The target starts as the export's latest row per customer (written once, and
@@ -121,12 +179,16 @@ def customer_updates_stream(raw: DataFrame, changes: DataFrame, paths: StreamPat
     ``changed_at`` then ``change_id``); each batch writes the customers whose
     newest change moved. A late change older than the one applied never wins,
     repeated deliveries change nothing, and a newest delete stays a delete.
+
+    All tables lie in ``buckets`` parts by customer, and a batch reads and writes only those
+    that hold its customers. The number stays the same across restarts; each part should fit a task.
     """
     spark = raw.sparkSession
+    bucket = F.pmod(F.xxhash64("ID"), F.lit(buckets)).cast("int")
     if not is_complete(spark, paths.table("initial")):
-        latest_export_rows(raw).write.mode("overwrite").parquet(paths.table("initial"))
+        _write_buckets(latest_export_rows(raw).withColumn("bucket", bucket), paths.table("initial"))
     if not is_complete(spark, paths.table("customers")):
-        _write_customers(raw, paths, None)
+        _write_buckets(merged_customers(raw, paths), paths.table("customers"))
     effective = changes.withColumn("op", normalized_op(F.col("op"))).filter(
         F.col("op").isin("upsert", "delete")
     )
@@ -135,27 +197,21 @@ def customer_updates_stream(raw: DataFrame, changes: DataFrame, paths: StreamPat
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select("ID", "w.*").write.mode("overwrite").parquet(
-            paths.batch_folder("newest", batch_id))
-        buckets = [r[0] for r in batch.select(_customer_bucket()).distinct().collect()]
-        if buckets:
-            _write_customers(raw, paths, buckets)
+        written = paths.batch_folder("newest", batch_id)
+        moved = batch.select("ID", "w.*").withColumn("bucket", bucket)
+        _write_buckets(moved, written)
+        touched = [r.bucket for r in spark.read.schema(moved.schema).parquet(written)
+                   .select("bucket").distinct().collect()]
+        if touched:
+            _write_buckets(merged_customers(raw, paths, touched), paths.table("customers"), "dynamic")
 
     return _start(newest, paths, handle, mode="update", available_now=available_now)
 
 
-def _customer_bucket() -> Column:
-    return F.pmod(F.xxhash64("ID"), F.lit(CUSTOMER_BUCKETS)).cast("int").alias("bucket")
-
-
-def _write_customers(raw: DataFrame, paths: StreamPaths, buckets: list[int] | None) -> None:
-    """Replace the given parts of the customer table, or all; deleted customers stay as a mark."""
-    merged = merged_customers(raw, paths).withColumn("bucket", _customer_bucket())
-    if buckets is not None:
-        merged = merged.where(F.col("bucket").isin(buckets))
-    (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-     .option("partitionOverwriteMode", "static" if buckets is None else "dynamic")
-     .parquet(paths.table("customers")))
+def _write_buckets(rows: DataFrame, table: str, replaced: str = "static") -> None:
+    """Write a table by bucket, in place of the earlier one or, with "dynamic", of the same buckets."""
+    (rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+     .option("partitionOverwriteMode", replaced).parquet(table))
 
 
 def read_customers(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -163,27 +219,24 @@ def read_customers(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.table("customers")).where("not deleted").drop("deleted", "bucket")
 
 
-NEWEST_SCHEMA = T.StructType(
-    [T.StructField("ID", T.LongType()), T.StructField("changed_at", T.TimestampType()),
-     T.StructField("change_id", T.LongType()), T.StructField("op", T.StringType())]
-)
+def merged_customers(raw: DataFrame, paths: StreamPaths, buckets: list[int] | None = None) -> DataFrame:
+    """Initial rows, overridden by the newest change per customer, in the given buckets or all.
 
-
-def merged_customers(raw: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Initial rows, overridden by the newest change per customer; ``deleted`` marks deletes."""
+    ``deleted`` marks deleted customers.
+    """
     spark = raw.sparkSession
-    initial = spark.read.parquet(paths.table("initial"))
-    attr_types = {f.name: f.dataType for f in raw.schema.fields}
-    schema = T.StructType(list(NEWEST_SCHEMA.fields) + [
-        T.StructField(c, attr_types[c]) for c in _ATTRS_BUT_ID])
-    newest = read_batches(spark, paths, "newest", schema)
-    winners = newest.groupBy("ID").agg(
+    attributes = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in raw.select(ATTRIBUTES).schema)
+    initial = spark.read.schema(f"{attributes}, bucket int").parquet(paths.table("initial"))
+    newest = read_batches(spark, paths, "newest", f"{attributes}, changed_at timestamp, change_id bigint, "
+                                                  "op string, batch bigint, bucket int")
+    if buckets is not None:
+        initial, newest = (df.where(F.col("bucket").isin(buckets)) for df in (initial, newest))
+    winners = newest.groupBy("bucket", "ID").agg(
         F.max(F.struct("changed_at", "change_id", "op", *_ATTRS_BUT_ID)).alias("w")
-    ).select("ID", "w.*")
-    base = initial.join(winners.select("ID"), "ID", "left_anti")
-    kept = base.select(*ATTRIBUTES, F.lit(None).cast("timestamp").alias("changed_at"),
-                       F.lit(False).alias("deleted"))
-    changed = winners.select(*MERGED_COLUMNS, (F.col("op") == "delete").alias("deleted"))
+    ).select("bucket", "ID", "w.*")
+    kept = initial.join(winners, ["bucket", "ID"], "left_anti").select(
+        *ATTRIBUTES, F.lit(None).cast("timestamp").alias("changed_at"), F.lit(False).alias("deleted"), "bucket")
+    changed = winners.select(*MERGED_COLUMNS, (F.col("op") == "delete").alias("deleted"), "bucket")
     return kept.unionByName(changed)
 
 
@@ -227,8 +280,11 @@ def clean_updates_stream(changes: DataFrame, dictionaries: Dictionaries, cleaned
                             T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, paths, "changes", written).where(F.col("batch") != batch_id)
-        new = (batch.withColumn("day", F.to_date("received_at"))
+        batch = batch.withColumn("day", F.to_date("received_at"))
+        days = [r.day for r in batch.select("day").distinct().collect()]
+        earlier = read_batches(spark, paths, "changes", written).where(
+            (F.col("batch") != batch_id) & F.col("day").isin(days))
+        new = (batch
                .join(earlier.drop("batch"), ["change_id", "day"], "left_anti"))
         new = cut_lineage(new, "new_changes")
         impute_changes(new, dictionaries, cleaned, blocks=blocks).write.mode("overwrite").parquet(
@@ -254,17 +310,3 @@ def score_prospects_stream(prospects: DataFrame, dictionaries: Dictionaries,
             paths.batch_folder("scores", batch_id))
 
     return _start(prospects, paths, handle, available_now=available_now)
-
-
-def save_linear_model(spark: SparkSession, model: LinearModel, path: str) -> None:
-    """Persist a fitted linear model (terms and coefficients) before a stream uses it."""
-    model.coefficient_table(spark).write.mode("overwrite").parquet(path)
-
-
-def load_linear_model(spark: SparkSession, path: str, label: str) -> LinearModel:
-    """Read a linear model saved by :func:`save_linear_model`."""
-    rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["position"])
-    features = [r["term"] for r in rows if r["term"] != "intercept"]
-    coefficients = [r["coefficient"] for r in rows if r["term"] != "intercept"]
-    intercept = [r["coefficient"] for r in rows if r["term"] == "intercept"][0]
-    return LinearModel(features, label, coefficients, intercept)
