@@ -47,6 +47,24 @@ def pair_distances(receivers: np.ndarray, donors: np.ndarray, ri, di, p: float)
         return np.where(shared > 0, np.sqrt((p / shared) * total), np.inf)
 
 
+def least_distances(rows: np.ndarray, low: np.ndarray, high: np.ndarray, has: np.ndarray, p: float) -> np.ndarray:
+    """For each row and block, a distance that the row has at least to every donor of the block.
+
+    ``low`` and ``high`` are the blocks' smallest and largest values, infinite for columns that a
+    donor lacks; ``has`` tells which columns some donor has.
+    """
+    present = ~np.isnan(rows)
+    gap = np.zeros((len(rows), len(low)))
+    for j in range(rows.shape[1]):
+        x = rows[:, j][:, None]
+        beyond = np.maximum(np.maximum(low[:, j] - x, x - high[:, j]), 0.0)
+        gap += np.where(present[:, j][:, None], beyond, 0.0) ** 2
+    # No pair shares more columns than the receiver has.
+    gap = np.sqrt(gap * (p / np.maximum(present.sum(axis=1), 1))[:, None])
+    gap[present.astype(float) @ has.T.astype(float) == 0] = np.inf
+    return gap
+
+
 def as_matrix(columns: pd.DataFrame) -> np.ndarray:
     """The columns as doubles, NaN for missing values."""
     return columns.to_numpy(dtype=np.float64, na_value=np.nan)
@@ -151,15 +169,7 @@ class DonorBlocks:
         return blocks(F.struct(*[c.alias(f"f{i}") for i, c in enumerate(columns)]))
 
     def _search(self, rows, lacks, targets, k, p, most_blocks, bounds) -> list[np.ndarray]:
-        present = ~np.isnan(rows)
-        gap = np.zeros((len(rows), len(self.rows)))
-        for j in range(rows.shape[1]):
-            x = rows[:, j][:, None]
-            beyond = np.maximum(np.maximum(self.low[:, j] - x, x - self.high[:, j]), 0.0)
-            gap += np.where(present[:, j][:, None], beyond, 0.0) ** 2
-        # No pair shares more columns than the receiver has.
-        gap = np.sqrt(gap * (p / np.maximum(present.sum(axis=1), 1))[:, None])
-        gap[present.astype(float) @ self.has.T.astype(float) == 0] = np.inf
+        gap = least_distances(rows, self.low, self.high, self.has, p)
         chosen = np.zeros(gap.shape, dtype=bool)
         for t, target in enumerate(targets):
             need = np.flatnonzero(lacks[:, t])

@@ -14,8 +14,9 @@ Plan. Donors lie in blocks of similar rows, and a receiver goes only to the bloc
 can hold one of its nearest (:mod:`marketlens.operators.donor_blocks`). A block with many
 donors or many receivers is dealt into tiles of bounded size by a hash of the unique key,
 so hot values (a shared customer number, say) do not concentrate work. A donor is copied
-once for each ``TileSizes.receivers`` receivers of its own block. Inside a tile NumPy keeps
-the ``k`` best donors per receiver and target; a Spark window then takes the best ``k`` over
+once for each ``TileSizes.receivers`` receivers of its own block. Inside a tile NumPy compares a
+receiver with the groups of similar donors that can hold one of its nearest, a few thousand rows
+however many donors there are, and keeps the ``k`` best per receiver and target; a Spark window then takes the best ``k`` over
 the tiles. No pair is ever a row before that.
 """
 
@@ -31,11 +32,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.expressions import nan_to_null
-from marketlens.operators.donor_blocks import DonorBlocks, as_matrix, donor_blocks, pair_distances
+from marketlens.operators.donor_blocks import (
+    Cuts,
+    DonorBlocks,
+    as_matrix,
+    donor_blocks,
+    least_distances,
+    pair_distances,
+)
 from marketlens.session import cut_lineage
 
 # Distances held at once while a tile is searched.
 _CHUNK_CELLS = 1 << 20
+# Donors of a tile that are compared with a receiver together.
+_GROUP_DONORS = 1024
 # Most shuffle partitions; each then works through several tiles, one after the other.
 _MOST_PARTITIONS = 10_000
 
@@ -78,6 +88,43 @@ def _nearest_in_tile(x: np.ndarray, y: np.ndarray, k: int, p: float):
         yield ri[best] + start, di[best], distance[best]
 
 
+def _nearest_by_groups(x: np.ndarray, y: np.ndarray, k: int, p: float):
+    """As `_nearest_in_tile`, without comparing each receiver with each donor.
+
+    The donors are cut into groups of similar rows. The nearest group bounds a receiver's distances,
+    and of the others only those are compared that can hold anything as near.
+    """
+    if len(y) < 4 * _GROUP_DONORS:
+        yield from _nearest_in_tile(x, y, k, p)
+        return
+    cuts = Cuts(y, len(y) // _GROUP_DONORS, (~np.isnan(x)).mean(axis=0))
+    group = cuts.block_of(y)
+    order = np.argsort(group, kind="stable")
+    first = np.flatnonzero(np.diff(group[order], prepend=-1))
+    members = np.split(order, first[1:])
+    ordered = y[order]
+    present = ~np.isnan(ordered)
+    low, high = np.minimum.reduceat(ordered, first), np.maximum.reduceat(ordered, first)  # NaN if any is
+    gaps = least_distances(x, np.where(np.isnan(low), -np.inf, low), np.where(np.isnan(high), np.inf, high),
+                           np.logical_or.reduceat(present, first), p)
+    nearest = gaps.argmin(axis=1)
+    bound = np.full(len(x), np.inf)
+    found = []
+    for is_first in (True, False):
+        reached = np.isfinite(gaps) & (gaps <= bound[:, None] * (1 + 1e-9))
+        for g, donors in enumerate(members):
+            own = np.flatnonzero((nearest == g) if is_first else reached[:, g] & (nearest != g))
+            for ri, di, distance in _nearest_in_tile(x[own], y[donors], k, p) if len(own) else ():
+                found.append((own[ri], donors[di], distance))
+                if is_first:
+                    last = np.flatnonzero(np.arange(len(ri)) - np.searchsorted(ri, ri) == k - 1)
+                    bound[own[ri[last]]] = distance[last]
+    ri, di, distance = map(np.concatenate, zip(*found, strict=True))
+    order = np.lexsort((di, distance, ri))
+    order = order[np.arange(len(ri)) - np.searchsorted(ri[order], ri[order]) < k]
+    yield ri[order], di[order], distance[order]
+
+
 def _tile_search(r_key: list[str], d_key: list[str], features: list[str], targets: list[str],
                  k: int, p: float, names: list[str]):
     """The function that compares one tile's receivers with its donors."""
@@ -94,7 +141,7 @@ def _tile_search(r_key: list[str], d_key: list[str], features: list[str], target
             lend = np.flatnonzero(donors[f"dv_{target}"].notna())
             if not need.size or not lend.size:
                 continue
-            for ri, di, distance in _nearest_in_tile(x[need], y[lend], k, p):
+            for ri, di, distance in _nearest_by_groups(x[need], y[lend], k, p):
                 r, d = receivers.iloc[need[ri]], donors.iloc[lend[di]]
                 found.append(pd.DataFrame(
                     {c: r[c].to_numpy() for c in r_key} | {"target_pos": np.int32(position)}

@@ -7,7 +7,6 @@ the record key, a per-row projection with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import unit_hash
@@ -21,16 +20,3 @@ def split_side(key: str, weight: float = 0.8, seed: int = 80) -> F.Column:
 def in_train(key: str, weight: float = 0.8, seed: int = 80) -> F.Column:
     """True for rows in the training set of split (weight, seed)."""
     return unit_hash(seed, key) < F.lit(weight)
-
-
-def train_test_split(df: DataFrame, key: str, weight: float = 0.8,
-                     seed: int = 80) -> tuple[DataFrame, DataFrame]:
-    """Disjoint training and test sets that together hold every row."""
-    flag = in_train(key, weight, seed)
-    return df.filter(flag), df.filter(~flag)
-
-
-def label_split(df: DataFrame, key: str, weight: float = 0.8, seed: int = 80,
-                name: str = "split") -> DataFrame:
-    """Add a ``split`` column, ``'train'`` or ``'test'``."""
-    return df.withColumn(name, split_side(key, weight, seed))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from marketlens.operators import knn
 from marketlens.operators.donor_blocks import donor_blocks
 from marketlens.operators.knn import TileSizes, deal_tiles, nearest_donors, recall
 
@@ -45,3 +46,16 @@ def test_approximate_search_finds_most_donors_and_leaves_nobody_without(spark):
     near = nearest_donors(receivers, table, "id", FEATURES, ["c"], k=5, tiles=tiles, most_blocks=2)
     assert recall(near, exact, "id") > 0.8
     assert near.groupBy("r_id").count().where("count = 5").count() == receivers.count()
+
+
+def test_groups_of_a_tile_hold_the_same_donors():
+    rng = np.random.default_rng(6)
+    y = np.round(rng.normal(size=(9000, 4)) * [300, 30, 3, 1])  # with ties
+    y[rng.random(y.shape) < 0.05] = np.nan
+    y[:2000] = y[0]  # a very common row
+    x = np.concatenate([y[rng.permutation(9000)[:500]], [[np.nan] * 4, [1e6] * 4, [np.nan, 0, np.nan, np.nan]]])
+    x[:250, 0] = np.nan
+    whole, grouped = ([np.concatenate(c) for c in zip(*search(x, y, 10, 4.0))]
+                      for search in (knn._nearest_in_tile, knn._nearest_by_groups))
+    for expected, found in zip(whole, grouped, strict=True):
+        np.testing.assert_array_equal(found, expected)
