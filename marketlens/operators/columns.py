@@ -1,6 +1,6 @@
-"""Column-level transforms: select, drop, cast, numeric parse, range masks, renames, indicators.
+"""Column-level transforms: range masks and indicators of missing values.
 
-All are projections: they never change the row count and fuse into one
+Both are projections: they never change the row count and fuse into one
 whole-stage-generated step.
 """
 
@@ -9,27 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import nan_to_null, null_if_in_range
-
-
-def select_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Keep and reorder columns."""
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Remove columns."""
-    return df.drop(*cols)
-
-
-def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast each named column to a type, in one projection."""
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
-
-
-def to_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Columns as doubles, NaN normalised to null; unparsable text raises under ANSI mode."""
-    return df.withColumns({c: nan_to_null(F.col(c).cast("double")) for c in cols})
+from marketlens.functions.expressions import null_if_in_range
 
 
 def mask_ranges(df: DataFrame, ranges: dict[str, tuple[float, float]]) -> DataFrame:
@@ -37,11 +17,6 @@ def mask_ranges(df: DataFrame, ranges: dict[str, tuple[float, float]]) -> DataFr
     return df.withColumns({c: null_if_in_range(F.col(c), lo, hi) for c, (lo, hi) in ranges.items()})
 
 
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns by name."""
-    return df.withColumnsRenamed(mapping)
-
-
 def missing_indicators(df: DataFrame, indicators: dict[str, str]) -> DataFrame:
     """Add a 0/1 double column per indicator name marking nulls in its bound column."""
     return df.withColumns(

@@ -16,8 +16,8 @@ donors or many receivers is dealt into tiles of bounded size by a hash of the un
 so hot values (a shared customer number, say) do not concentrate work. A donor is copied
 once for each ``TileSizes.receivers`` receivers of its own block. Inside a tile NumPy compares a
 receiver with the groups of similar donors that can hold one of its nearest, a few thousand rows
-however many donors there are, and keeps the ``k`` best per receiver and target; a Spark window then takes the best ``k`` over
-the tiles. No pair is ever a row before that.
+however many donors there are, and keeps the ``k`` best per receiver and target; a Spark window
+then takes the best ``k`` over the tiles. No pair is ever a row before that.
 """
 
 from __future__ import annotations
