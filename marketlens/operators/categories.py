@@ -118,11 +118,10 @@ def one_hot_array(index_col: str, n_labels: int) -> F.Column:
     slots = n_labels - 1
     if slots <= 0:
         return F.array().cast("array<double>")
-    idx = F.col(index_col)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(slots - 1)),
-        lambda i: F.when(i == idx, F.lit(1.0)).otherwise(F.lit(0.0)),
-    )
+    # A window on a constant list with a single 1; lists grow with the labels, so each is copied as a whole.
+    zeros = F.array_repeat(F.lit(0.0), slots)
+    around = F.concat(zeros, F.array(F.lit(1.0)), zeros)
+    return F.slice(around, F.lit(slots + 1) - F.coalesce(F.col(index_col), F.lit(slots)), F.lit(slots))
 
 
 def label_variants(df: DataFrame, columns: list[str]) -> DataFrame:
