@@ -59,3 +59,14 @@ def test_groups_of_a_tile_hold_the_same_donors():
                       for search in (knn._nearest_in_tile, knn._nearest_by_groups))
     for expected, found in zip(whole, grouped, strict=True):
         np.testing.assert_array_equal(found, expected)
+
+
+def test_a_known_bound_spares_the_comparison_with_the_sample(spark, monkeypatch):
+    donors = points(spark, 5000, 1)
+    blocks = donor_blocks(donors, FEATURES, ["c"], 500)
+    rows, lacks = np.array([[500.0, 150.0, np.nan]] * 2), np.ones((2, 1), dtype=bool)
+    compared = []
+    monkeypatch.setattr(blocks, "_bound", lambda own, *_: compared.append(len(own)) or np.full(len(own), 1e9))
+    near, far = blocks._search(rows, lacks, ["c"], 5, 3.0, None, np.array([[20.0], [np.inf]]))
+    assert compared == [1] and 0 < len(near) < len(far)
+    assert set(near) <= set(far) and (blocks.rows[far] > 0).all()
