@@ -99,12 +99,15 @@ def stream_quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_clean_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer changes, cleaned as they arrive against the cleaned export."""
+    """Customer changes, cleaned as they arrive against the cleaned export.
+
+    Each batch reads all donors, so each half of the history is one batch.
+    """
     dictionaries = Dictionaries.learn(tables.campaign_raw(spark, data_dir))
     cleaned = cleaned_campaign(spark, data_dir)
     halves = halves_by_time(tables.campaign_updates(spark, data_dir), "received_at")
     paths = replay("clean_updates", halves, lambda stream, paths: jobs.clean_updates_stream(
-        stream, dictionaries, cleaned, paths))
+        stream, dictionaries, cleaned, paths), files_per_batch=None)
     return spark.read.parquet(paths.table("cleaned")).drop("batch")
 
 
