@@ -70,3 +70,24 @@ def test_a_known_bound_spares_the_comparison_with_the_sample(spark, monkeypatch)
     near, far = blocks._search(rows, lacks, ["c"], 5, 3.0, None, np.array([[20.0], [np.inf]]))
     assert compared == [1] and 0 < len(near) < len(far)
     assert set(near) <= set(far) and (blocks.rows[far] > 0).all()
+
+
+def test_a_second_search_keeps_only_donors_as_near_as_those_found(spark, monkeypatch):
+    table = points(spark, 6000, 5)
+    receivers = table.where("c is null and id < 1500")
+    once = nearest_donors(receivers, table, "id", FEATURES, ["c"], k=5, tiles=TileSizes(donors=200))
+    known, searched = [], knn._tile_search
+
+    def search_and_note(*args):
+        search = searched(*args)
+        known.append(lambda rows: search(rows, given))
+        return search
+
+    given = table.where("c is not null").select(
+        F.col("id").alias("d_id"), *[F.col(c).alias(f"dv_{c}") for c in FEATURES]).toPandas()
+    monkeypatch.setattr(knn, "_tile_search", search_and_note)
+    twice = nearest_donors(receivers, table, "id", FEATURES, ["c"], k=5, tiles=TileSizes(donors=200, one_step_donors=0))
+    assert sorted(once.collect()) == sorted(twice.collect())
+    rows = receivers.select(F.col("id").alias("r_id"), *[F.col(c).alias(f"rv_{c}") for c in FEATURES]).toPandas()
+    assert len(known[1](rows.assign(bound_0=np.nan))) == 5 * 300
+    assert len(known[1](rows.assign(bound_0=1e-6))) == 0
