@@ -91,3 +91,17 @@ def test_a_second_search_keeps_only_donors_as_near_as_those_found(spark, monkeyp
     rows = receivers.select(F.col("id").alias("r_id"), *[F.col(c).alias(f"rv_{c}") for c in FEATURES]).toPandas()
     assert len(known[1](rows.assign(bound_0=np.nan))) == 5 * 300
     assert len(known[1](rows.assign(bound_0=1e-6))) == 0
+
+
+def test_donors_are_searched_once_where_the_sample_leaves_few_blocks(spark, monkeypatch):
+    table = points(spark, 6000, 5)
+    receivers = table.where("c is null and id < 1500")
+    searches, searched = [], knn._tile_search
+    monkeypatch.setattr(knn, "_tile_search", lambda *args: searches.append(1) or searched(*args))
+    found = []
+    for one_step_donors, expected in ((3000, 1), (0, 2)):
+        searches.clear()
+        tiles = TileSizes(donors=200, one_step_donors=one_step_donors)
+        found.append(sorted(nearest_donors(receivers, table, "id", FEATURES, ["c"], k=5, tiles=tiles).collect()))
+        assert len(searches) == expected
+    assert found[0] == found[1] and len(found[0]) == 5 * 300
